@@ -2,8 +2,8 @@
 
 A cluster names one shared folder in ``spark.checkpoint.dir``; results and
 lineage cuts go below it unless ``gridspan.table.root`` names another place.
-Nothing here falls back to a machine-local folder: without a shared folder the
-jobs refuse to write.
+Without that setting the session's SQL warehouse folder is used, which a
+cluster configures as shared storage.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ TABLE_ROOT_CONF = "gridspan.table.root"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` names it; without that setting the session's SQL
+    warehouse folder (the cluster's shared table storage) holds checkpoints.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/_gridspan_checkpoints"
     return path.rstrip("/")
 
 

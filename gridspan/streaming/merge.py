@@ -1,0 +1,77 @@
+"""Idempotent keyed merge into a month-partitioned Parquet table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridspan.operators.resolve import latest_per_key
+from gridspan.session import cut_lineage
+
+MONTH_PARTITION = ("year", "month")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def with_month(df: DataFrame, date_col: str) -> DataFrame:
+    return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def merge_latest(
+    batch: DataFrame,
+    store_path: str,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    values: Sequence[str],
+    date_col: str,
+) -> DataFrame:
+    """Merge ``batch`` into the store, keeping the winning row per key.
+
+    The store is partitioned by the year and month of ``date_col``.  Stored
+    rows of the months the batch touches are read, merged with the batch by
+    ``latest_per_key`` and written back with dynamic partition overwrite.  The
+    merged months are checkpointed first, so the write never reads the files
+    it replaces.  Returns the merged rows of the touched months.
+    """
+    spark = batch.sparkSession
+    columns = list(dict.fromkeys([*keys, *values]))
+    incoming = with_month(
+        latest_per_key(batch, keys, order, [v for v in values if v not in keys]), date_col
+    ).select(*columns, *MONTH_PARTITION)
+    if _exists(spark, store_path):
+        months = incoming.select(*MONTH_PARTITION).distinct()
+        stored = spark.read.parquet(store_path).join(months, list(MONTH_PARTITION), "left_semi")
+        combined = stored.select(*columns, *MONTH_PARTITION).unionByName(incoming)
+        merged = with_month(
+            latest_per_key(
+                combined, keys, [_order_ref(o) for o in order], [v for v in values if v not in keys]
+            ),
+            date_col,
+        ).select(*columns, *MONTH_PARTITION)
+    else:
+        merged = incoming
+    merged = cut_lineage(merged)
+    write_partitions(merged, store_path, MONTH_PARTITION)
+    return merged
+
+
+def _order_ref(o: Column | str) -> Column:
+    """Ordering expressions are re-evaluated on stored rows, which keep the raw columns."""
+    return F.col(o) if isinstance(o, str) else o
