@@ -112,3 +112,58 @@ SELECT CAST(s.year AS INTEGER) AS year, s.phase,
        CAST(coalesce(runs, 0) AS BIGINT) AS optimised_cycles
 FROM spine s LEFT JOIN with_total w ON w.year = s.year AND w.phase = s.phase
 """
+
+
+def _sweep(option: str, c1: tuple[int, int], c2: tuple[int, int]) -> str:
+    """All window pairs per phase, summed per year, combined across phases."""
+    cfd = (
+        "0.2 * h_c - 0.2 * buy * n_c + 0.2 * sell * n_d - 0.2 * h_d"
+        if option == "two_sided"
+        else "0.2 * sell * n_d - 0.2 * h_d"
+    )
+    return f"""
+WITH {RESOLVED_PRICES_CTE},
+days AS (
+  SELECT DISTINCT trading_date FROM prices
+  WHERE node IN ('HUA2201', 'HUB2201') AND trading_date BETWEEN DATE '2020-01-01' AND DATE '2022-12-31'),
+pairs AS (
+  SELECT 1 AS phase, c.range AS c, d.range AS d, 100.0 AS buy, 200.0 AS sell
+  FROM range({c1[0]}, {c1[1] + 1}) c CROSS JOIN range(15, 19) d
+  UNION ALL
+  SELECT 2, c.range, d.range, 200.0, 270.0
+  FROM range({c2[0]}, {c2[1] + 1}) c CROSS JOIN range(37, 41) d),
+sums AS (
+  SELECT dd.trading_date, pr.phase, pr.c, pr.d, pr.buy, pr.sell,
+    coalesce(sum(CASE WHEN x.node = 'HUA2201' AND x.period BETWEEN pr.c AND pr.c + 2 THEN x.price_mwh END), 0.0) AS a_c,
+    coalesce(sum(CASE WHEN x.node = 'HUA2201' AND x.period BETWEEN pr.d AND pr.d + 2 THEN x.price_mwh END), 0.0) AS a_d,
+    coalesce(sum(CASE WHEN x.node = 'HUB2201' AND x.period BETWEEN pr.c AND pr.c + 2 THEN x.price_mwh END), 0.0) AS h_c,
+    coalesce(sum(CASE WHEN x.node = 'HUB2201' AND x.period BETWEEN pr.d AND pr.d + 2 THEN x.price_mwh END), 0.0) AS h_d,
+    count(CASE WHEN x.node = 'HUB2201' AND x.period BETWEEN pr.c AND pr.c + 2 THEN 1 END) AS n_c,
+    count(CASE WHEN x.node = 'HUB2201' AND x.period BETWEEN pr.d AND pr.d + 2 THEN 1 END) AS n_d
+  FROM days dd CROSS JOIN pairs pr
+  LEFT JOIN prices x ON x.trading_date = dd.trading_date AND x.node IN ('HUA2201', 'HUB2201')
+  GROUP BY ALL),
+daily AS (
+  SELECT trading_date, phase, c, d, 0.2 * (a_d - a_c) AS asset, {cfd} AS cfd FROM sums),
+yearly AS (
+  SELECT year(trading_date) AS year, phase, c, d, sum(asset) AS asset, sum(cfd) AS cfd,
+         sum(CASE WHEN asset > 0.0 THEN cfd + asset ELSE cfd END)
+           - sum(CASE WHEN asset > 0.0 THEN 1 ELSE 0 END) * 0.0 AS opt
+  FROM daily GROUP BY ALL),
+spine AS (
+  SELECT y.year, pr.phase, pr.c, pr.d FROM (VALUES (2020), (2021), (2022)) y(year) CROSS JOIN pairs pr),
+per_pair AS (
+  SELECT s.year, s.phase, s.c, s.d, coalesce(asset, 0.0) AS asset, coalesce(cfd, 0.0) AS cfd,
+         coalesce(opt, 0.0) AS opt
+  FROM spine s LEFT JOIN yearly USING (year, phase, c, d))
+SELECT CAST(p1.year AS INTEGER) AS year, CAST(p1.c AS INTEGER) AS c1, CAST(p1.d AS INTEGER) AS d1,
+       CAST(p2.c AS INTEGER) AS c2, CAST(p2.d AS INTEGER) AS d2,
+       p1.opt AS optimised_profit_1, p2.opt AS optimised_profit_2, p1.opt + p2.opt AS optimised_profit_total,
+       p1.cfd + p2.cfd AS cfd_only_total, (p1.asset + p2.asset) - 730 * 0.0 AS always_run_total,
+       (p1.cfd + p2.cfd) + ((p1.asset + p2.asset) - 730 * 0.0) AS combined_total
+FROM per_pair p1 JOIN per_pair p2 ON p1.year = p2.year AND p1.phase = 1 AND p2.phase = 2
+"""
+
+
+CFD_SCENARIO_SWEEP_SQL = _sweep("two_sided", (3, 6), (23, 26))
+CFD_SELL_ONLY_SWEEP_SQL = _sweep("sell_only", (1, 12), (21, 34))
