@@ -51,7 +51,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole, split on line breaks and exploded with positions,
     so line numbers are exact however Spark splits the input across tasks.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias(
