@@ -70,3 +70,35 @@ def period_label(period) -> Column:
 def period_code(period) -> Column:
     """``TP01`` ... ``TP50``."""
     return F.format_string("TP%02d", as_col(period))
+
+
+def period_label_table(spark):
+    """Every spelling a period label may take, with its period, built from the rules.
+
+    Clock labels have a one- or two-digit hour and minutes 00 or 30 (220
+    spellings); ``TP`` labels have one to three digits (1,110 spellings).  The
+    table is fixed in size, so joining it by broadcast replaces per-row regular
+    expressions with one hash lookup.
+    """
+    rows = []
+    for width in (1, 2):
+        for hour in range(10**width):
+            h = str(hour).zfill(width)
+            rows.append((f"{h}:00", 2 * hour + 1))
+            rows.append((f"{h}:30", 2 * hour + 2))
+    for width in (1, 2, 3):
+        for n in range(10**width):
+            rows.append(("TP" + str(n).zfill(width), n))
+    return spark.createDataFrame(rows, "_label string, _period int")
+
+
+def with_period(df, label: str = "trading_period", out: str = "period"):
+    """Add integer column ``out`` parsed from ``label`` (null when it does not parse).
+
+    Same result as ``parse_period`` but through a broadcast hash join on the
+    bounded table of label spellings, which is far cheaper per row than
+    regular expressions on large feeds.
+    """
+    table = F.broadcast(period_label_table(df.sparkSession))
+    joined = df.join(table, df[label] == table["_label"], "left")
+    return joined.withColumnRenamed("_period", out).drop("_label")

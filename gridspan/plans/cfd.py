@@ -387,7 +387,7 @@ def cfd_backtest(
     """
     prices = write_table(
         _prices(spark, data_dir).withColumn("year", F.year("trading_date")),
-        "resolved_prices",
+        "cfd_backtest_prices",
         partition_by=("year",),
     )
     daily = ledger(prices, params, min(years), max(years)).withColumn(
@@ -528,3 +528,41 @@ def cfd_sell_only_sweep(
 ) -> DataFrame:
     """All 2,688 sell-only window combinations, back-tested per year."""
     return sweep(_prices(spark, data_dir), replace(params, option=SELL_ONLY), SELL_ONLY_GRID, years)
+
+
+def node_spread_of(maps: DataFrame) -> DataFrame:
+    """Per date: each node's mean price and the half-hourly gap between them.
+
+    Works on the per-date period maps, so the two nodes are aligned without a
+    join; gaps count periods priced at both nodes.
+    """
+    asset_vals = F.filter(F.map_values("asset"), lambda x: x.isNotNull())
+    hedge_vals = F.filter(F.map_values("hedge"), lambda x: x.isNotNull())
+    gaps = F.filter(
+        F.transform(
+            F.map_keys("asset"), lambda p: F.col("asset")[p] - F.try_element_at(F.col("hedge"), p)
+        ),
+        lambda x: x.isNotNull(),
+    )
+
+    def mean(arr):
+        return F.when(
+            F.size(arr) > 0, F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / F.size(arr)
+        )
+
+    return maps.select(
+        "trading_date",
+        mean(asset_vals).alias("asset_avg_mwh"),
+        mean(hedge_vals).alias("hedge_avg_mwh"),
+        mean(gaps).alias("avg_gap_mwh"),
+        F.array_max(F.transform(gaps, F.abs)).alias("max_abs_gap_mwh"),
+        F.size(gaps).cast("long").alias("matched_periods"),
+    )
+
+
+def node_price_spread(
+    spark: SparkSession, data_dir: str, params: CfdParams = CfdParams(), years: list[int] = BACKTEST_YEARS
+) -> DataFrame:
+    """Daily basis between the battery node and the hedge node."""
+    maps = daily_price_maps(_prices(spark, data_dir), params, min(years), max(years))
+    return node_spread_of(maps)

@@ -167,3 +167,22 @@ FROM per_pair p1 JOIN per_pair p2 ON p1.year = p2.year AND p1.phase = 1 AND p2.p
 
 CFD_SCENARIO_SWEEP_SQL = _sweep("two_sided", (3, 6), (23, 26))
 CFD_SELL_ONLY_SWEEP_SQL = _sweep("sell_only", (1, 12), (21, 34))
+
+NODE_PRICE_SPREAD_SQL = f"""
+WITH {RESOLVED_PRICES_CTE},
+p AS (SELECT * FROM prices WHERE node IN ('HUA2201', 'HUB2201')
+      AND trading_date BETWEEN DATE '2020-01-01' AND DATE '2022-12-31'),
+days AS (SELECT DISTINCT trading_date FROM p),
+a AS (SELECT trading_date, avg(price_mwh) AS asset_avg_mwh FROM p WHERE node = 'HUA2201' GROUP BY 1),
+h AS (SELECT trading_date, avg(price_mwh) AS hedge_avg_mwh FROM p WHERE node = 'HUB2201' GROUP BY 1),
+g AS (
+  SELECT x.trading_date, avg(x.price_mwh - y.price_mwh) AS avg_gap_mwh,
+         max(abs(x.price_mwh - y.price_mwh)) AS max_abs_gap_mwh,
+         count(x.price_mwh - y.price_mwh) AS matched_periods
+  FROM p x JOIN p y ON x.trading_date = y.trading_date AND x.period = y.period
+                    AND x.node = 'HUA2201' AND y.node = 'HUB2201'
+  GROUP BY 1)
+SELECT d.trading_date, a.asset_avg_mwh, h.hedge_avg_mwh, g.avg_gap_mwh, g.max_abs_gap_mwh,
+       coalesce(g.matched_periods, 0) AS matched_periods
+FROM days d LEFT JOIN a USING (trading_date) LEFT JOIN h USING (trading_date) LEFT JOIN g USING (trading_date)
+"""

@@ -359,12 +359,12 @@ def materialise_grid_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     gen = write_table(
         long_generation(t.generation_detail).rows.withColumn("year", F.year("trading_date")),
-        "long_generation",
+        "rollup_long_generation",
         partition_by=("year",),
     )
     carbon = write_table(
         long_carbon(t.carbon_intensity).withColumn("year", F.year("trading_date")),
-        "long_carbon",
+        "rollup_long_carbon",
         partition_by=("year",),
     )
     prices = resolve_prices(t.node_prices)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import nan_to_null, parse_period, periods_in_day, round_half_even
-from gridspan.functions.periods import period_from_column_name
+from gridspan.functions.periods import period_from_column_name, with_period
 from gridspan.operators.resolve import latest_per_key, split_valid
 from gridspan.session import write_table
 from gridspan.sources.raw import RawTables
@@ -45,17 +45,18 @@ READING_KEY = ("icp", "meter_serial", "register", "read_date", "period")
 
 def parse_interval_reads(raw: DataFrame) -> Ingested:
     """Parse period labels, turn NaN into null and quarantine bad labels."""
-    parsed = raw.select(
-        "icp",
-        "meter_serial",
-        "register",
-        "read_date",
-        "trading_period",
-        parse_period("trading_period").alias("period"),
-        nan_to_null("kwh").alias("kwh"),
-        "read_type",
-        "loaded_at",
-        "source_file",
+    parsed = with_period(
+        raw.select(
+            "icp",
+            "meter_serial",
+            "register",
+            "read_date",
+            "trading_period",
+            nan_to_null("kwh").alias("kwh"),
+            "read_type",
+            "loaded_at",
+            "source_file",
+        )
     )
     valid = (F.col("period") >= 1) & (F.col("period") <= periods_in_day("read_date"))
     reason = F.when(F.col("period").isNull(), F.lit("unparsable period label")).otherwise(
@@ -68,13 +69,11 @@ def parse_interval_reads(raw: DataFrame) -> Ingested:
 def reading_winners(parsed: DataFrame) -> DataFrame:
     """One row per reading key: the latest load, actual before estimate, larger kWh.
 
-    Input is clustered by (icp, read_date) first: the reading-key resolution
-    and the per-connection sum that follows both run on that one shuffle, and
-    a connection with many meters still spreads over its dates.
+    The winner is an aggregate, so copies and revisions of a key are combined
+    map-side before the shuffle, however many of them arrive.
     """
-    clustered = parsed.repartition("icp", "read_date")
     return latest_per_key(
-        clustered,
+        parsed,
         READING_KEY,
         order=[F.col("loaded_at"), (F.col("read_type") == "A")],
         values=["kwh", "read_type", "loaded_at"],
@@ -84,9 +83,13 @@ def reading_winners(parsed: DataFrame) -> DataFrame:
 def sum_over_meters(winners: DataFrame) -> DataFrame:
     """Connection kWh per date and period: sum over meters and registers.
 
-    Null when every winning value is null.
+    Null when every winning value is null.  The winners are clustered by
+    (icp, read_date) first, so this sum and the daily totals that follow run
+    without another shuffle; a connection with many meters still spreads over
+    its dates.
     """
-    return winners.groupBy("icp", "read_date", "period").agg(F.sum("kwh").alias("kwh"))
+    clustered = winners.repartition("icp", "read_date")
+    return clustered.groupBy("icp", "read_date", "period").agg(F.sum("kwh").alias("kwh"))
 
 
 def resolve_readings(raw: DataFrame) -> Ingested:
@@ -175,23 +178,18 @@ def long_generation(raw: DataFrame) -> Ingested:
 
     Every date in the feed gets all seven fuels and every period column: a fuel
     with no unit row that day is 0, a fuel whose units all lack a period is
-    null.  The feed is clustered by date once; copy removal, the per-fuel sum
-    and the completion all run inside that clustering.
+    null.
     """
     periods = _numbered_columns(raw, "tp")
     tp_cols = [c for _, c in periods]
-    units = raw.select(
-        "trading_date",
-        "gen_code",
-        "fuel_code",
-        normalise_fuel("fuel_code").alias("fuel"),
-        *[nan_to_null(c).alias(c) for c in tp_cols],
-    ).repartition("trading_date")
-    # Rows equal in unit and date are copies: keep one.
-    per_unit = units.groupBy("trading_date", "gen_code").agg(
-        F.first("fuel_code").alias("fuel_code"),
-        F.first("fuel").alias("fuel"),
-        *[F.first(c).alias(c) for c in tp_cols],
+    # Rows equal in unit and date are exact copies: keep one.  The copy removal
+    # combines map-side; the deduplicated rows are then clustered by date once,
+    # and the per-fuel sums and the completion run inside that clustering.
+    per_unit = (
+        raw.select("trading_date", "gen_code", "fuel_code", *[nan_to_null(c).alias(c) for c in tp_cols])
+        .distinct()
+        .repartition("trading_date")
+        .withColumn("fuel", normalise_fuel("fuel_code"))
     )
     quarantine = per_unit.where(F.col("fuel").isNull()).withColumn(
         "quarantine_reason", F.lit("unknown fuel code")
@@ -425,13 +423,14 @@ def ingest_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solar_yields(raw: DataFrame) -> Ingested:
-    parsed = raw.select(
-        "station",
-        "array",
-        "trading_date",
-        "trading_period",
-        parse_period("trading_period").alias("period"),
-        nan_to_null("yield_kw_m2").alias("unit_yield"),
+    parsed = with_period(
+        raw.select(
+            "station",
+            "array",
+            "trading_date",
+            "trading_period",
+            nan_to_null("yield_kw_m2").alias("unit_yield"),
+        )
     )
     good, bad = split_valid(parsed, F.col("period").isNotNull(), "unparsable period label")
     return Ingested(good.select("station", "array", "trading_date", "period", "unit_yield"), bad)

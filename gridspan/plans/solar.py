@@ -444,3 +444,32 @@ def solar_size_sweep(
         "final_cost",
         (F.col("baseline_cost") - F.col("final_cost")).alias("saving"),
     )
+
+
+def self_consumption_of(intervals: DataFrame) -> DataFrame:
+    """Per site, scenario and year: generation used on site and load met by it."""
+    valid = intervals.where(F.col("load_kwh").isNotNull() & F.col("generation_kwh").isNotNull())
+    used = F.least(F.greatest(F.col("load_kwh"), F.lit(0.0)), F.col("generation_kwh"))
+    agg = valid.groupBy("site_id", "scenario_id", F.year("trading_date").cast("int").alias("year")).agg(
+        F.sum("load_kwh").alias("load_kwh"),
+        F.sum("generation_kwh").alias("generation_kwh"),
+        F.sum(used).alias("self_used_kwh"),
+    )
+    return agg.select(
+        "site_id",
+        "scenario_id",
+        "year",
+        "load_kwh",
+        "generation_kwh",
+        "self_used_kwh",
+        F.try_divide("self_used_kwh", "generation_kwh").alias("self_consumption_share"),
+        F.try_divide("self_used_kwh", "load_kwh").alias("self_sufficiency_share"),
+    )
+
+
+def solar_self_consumption(
+    spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENARIOS, year: int = 2022
+) -> DataFrame:
+    """Share of each scenario's generation used on site, and of load it meets."""
+    s = SolarInputs(RawTables(spark, data_dir), *_year(year))
+    return self_consumption_of(s.intervals(s.generation(scenarios)))

@@ -189,3 +189,18 @@ SELECT site_id, CAST(scenario_id AS INTEGER) AS size, generation_kwh, baseline_c
        final_cost, baseline_cost - final_cost AS saving
 FROM s
 """
+
+SOLAR_SELF_CONSUMPTION_SQL = f"""
+WITH {RESOLVED_READINGS_CTE}, {generation_cte(DEFAULT_SCENARIOS_VALUES)}{NET_LOAD_TAIL},
+s AS (
+  SELECT site_id, scenario_id, CAST(year(trading_date) AS INTEGER) AS year,
+         sum(load_kwh) AS load_kwh, sum(generation_kwh) AS generation_kwh,
+         sum(least(greatest(load_kwh, 0.0), generation_kwh)) AS self_used_kwh
+  FROM intervals
+  WHERE load_kwh IS NOT NULL AND generation_kwh IS NOT NULL
+    AND trading_date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+  GROUP BY ALL)
+SELECT *, CASE WHEN generation_kwh <> 0 THEN self_used_kwh / generation_kwh END AS self_consumption_share,
+          CASE WHEN load_kwh <> 0 THEN self_used_kwh / load_kwh END AS self_sufficiency_share
+FROM s
+"""

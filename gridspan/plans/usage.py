@@ -508,3 +508,39 @@ def spot_exposure_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         "unpriced_kwh",
         F.try_divide(F.lit(1000.0) * F.col("spot_cost"), F.col("_priced_kwh")).alias("avg_price_mwh"),
     )
+
+
+def monthly_peak_demand_of(readings: DataFrame) -> DataFrame:
+    """Peak and average half-hourly demand (kW = kWh x 2) per connection and month.
+
+    The peak's date and period break ties to the earliest; it is one
+    algebraic aggregate, so a large connection combines map-side.
+    """
+    values = readings.where(F.col("kwh").isNotNull())
+    day_number = F.datediff("read_date", F.lit("1970-01-01"))
+    agg = values.groupBy(
+        "icp",
+        F.year("read_date").cast("int").alias("year"),
+        F.month("read_date").cast("int").alias("month"),
+    ).agg(
+        F.max(F.struct(F.col("kwh"), (-day_number).alias("nd"), (-F.col("period")).alias("np"))).alias("pk"),
+        F.avg("kwh").alias("avg_kwh"),
+        F.count("kwh").alias("periods"),
+    )
+    peak_kw = F.col("pk.kwh") * 2
+    return agg.select(
+        "icp",
+        "year",
+        "month",
+        peak_kw.alias("peak_kw"),
+        F.date_add(F.lit("1970-01-01"), -F.col("pk.nd")).alias("peak_date"),
+        (-F.col("pk.np")).cast("int").alias("peak_period"),
+        (F.col("avg_kwh") * 2).alias("avg_kw"),
+        F.when(peak_kw > 0, F.col("avg_kwh") * 2 / peak_kw).alias("load_factor"),
+        "periods",
+    )
+
+
+def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and average demand and load factor per connection and month."""
+    return monthly_peak_demand_of(_readings(RawTables(spark, data_dir)))

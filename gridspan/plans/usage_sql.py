@@ -259,3 +259,19 @@ LEFT JOIN weather w ON w.station = d.station AND w.obs_date = d.obs_date
 WHERE u.icp IS NOT NULL OR w.station IS NOT NULL
 """
 
+
+MONTHLY_PEAK_DEMAND_SQL = f"""
+WITH {RESOLVED_READINGS_CTE},
+ranked AS (
+  SELECT *, CAST(year(read_date) AS INTEGER) AS year, CAST(month(read_date) AS INTEGER) AS month,
+         row_number() OVER (PARTITION BY icp, year(read_date), month(read_date)
+                            ORDER BY kwh DESC, read_date, period) AS rn
+  FROM readings WHERE kwh IS NOT NULL)
+SELECT icp, year, month, max(kwh) * 2 AS peak_kw,
+       any_value(read_date) FILTER (WHERE rn = 1) AS peak_date,
+       any_value(period) FILTER (WHERE rn = 1) AS peak_period,
+       avg(kwh) * 2 AS avg_kw,
+       CASE WHEN max(kwh) * 2 > 0 THEN avg(kwh) * 2 / (max(kwh) * 2) END AS load_factor,
+       count(*) AS periods
+FROM ranked GROUP BY icp, year, month
+"""

@@ -24,11 +24,14 @@ def test_jobs_stay_in_the_jvm(spark, small_dir):
         assert "FlatMapGroupsInPandas" not in plan, job.__name__
 
 
-def test_reading_resolution_shuffles_once(spark, small_dir):
+def test_reading_resolution_combines_then_clusters(spark, small_dir):
+    """Winners are combined map-side, then one clustering by (icp, read_date)
+    serves the per-period sum and the daily totals."""
     readings = ingest.resolve_readings(RawTables(spark, small_dir).interval_reads).rows
-    daily = usage.day_totals(readings)
-    exchanges = re.findall(r"^\(\d+\) Exchange", _plan(daily), flags=re.MULTILINE)
-    assert len(exchanges) == 1
+    plan = _plan(usage.day_totals(readings))
+    exchanges = re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)
+    assert len(exchanges) == 2
+    assert "hashpartitioning(icp#" in plan and plan.count("SortAggregate") >= 2
 
 
 def test_year_filter_reaches_the_scan(spark, small_dir):
