@@ -15,6 +15,7 @@ from gridspan.functions.numeric import (
     row_mean,
 )
 from gridspan.functions.periods import (
+    period_from_column_name,
     parse_period,
     period_code,
     period_label,
@@ -30,6 +31,7 @@ __all__ = [
     "is_weekend",
     "nan_to_null",
     "parse_period",
+    "period_from_column_name",
     "period_code",
     "period_label",
     "periods_in_day",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import period_label, round_half_even
@@ -22,6 +22,7 @@ from gridspan.plans.ingest import (
     resolve_prices,
     temperature_summary,
 )
+from gridspan.operators.timeseries import stack_series
 from gridspan.session import write_table
 from gridspan.sources.jdbc import read_sql_table, year_predicate
 from gridspan.sources.raw import RawTables
@@ -131,16 +132,10 @@ def stack(long_gen: DataFrame, order=FUELS) -> DataFrame:
     rank = F.lit(None).cast("int")
     for i, f in enumerate(order):
         rank = F.when(F.col("fuel") == f, F.lit(i)).otherwise(rank)
-    w = (
-        Window.partitionBy("trading_date", "period")
-        .orderBy("_rank")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        long_gen.withColumn("_rank", rank)
-        .withColumn("stacked_mwh", F.sum(F.coalesce("mwh", F.lit(0.0))).over(w))
-        .select("trading_date", "period", "fuel", "mwh", "stacked_mwh")
+    stacked = stack_series(
+        long_gen.withColumn("_rank", rank), ["trading_date", "period"], "_rank", "mwh", "stacked_mwh"
     )
+    return stacked.select("trading_date", "period", "fuel", "mwh", "stacked_mwh")
 
 
 # --------------------------------------------------------------------------
@@ -193,8 +188,8 @@ def approx_daily_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median per node and day for very many nodes.
 
     Node-days are bounded (at most 50 prices each), so the exact median's
-    per-group state stays small at any node count; it meets the approximate
-    contract with zero rank error.
+    per-group state stays small at any node count; it meets an
+    approximate-median rank bound with zero error.
     """
     return daily_median_of(resolve_prices(RawTables(spark, data_dir).node_prices), exact=True)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridspan.functions import day_name, is_weekend, round_half_even, season
 from gridspan.operators.lowess import lowess
+from gridspan.operators.timeseries import iqr_filter, trailing_year
 from gridspan.plans.ingest import (
     daily_weather,
     latest_edits,
@@ -62,18 +63,9 @@ def day_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def trailing_year(daily: DataFrame, days: int = 365) -> DataFrame:
-    """Keep each connection's dates from its latest date - (days-1) to the latest."""
-    w = Window.partitionBy("icp")
-    latest = F.max("read_date").over(w)
-    return daily.withColumn("_latest", latest).where(
-        F.col("read_date") >= F.date_sub(F.col("_latest"), days - 1)
-    ).drop("_latest")
-
-
 def daily_usage_of(readings: DataFrame) -> DataFrame:
     """Daily kWh per connection over its trailing year, with day name and type."""
-    daily = trailing_year(day_totals(readings))
+    daily = trailing_year(day_totals(readings), ["icp"], "read_date")
     return daily.select(
         "icp",
         "read_date",
@@ -86,16 +78,8 @@ def daily_usage_of(readings: DataFrame) -> DataFrame:
 def ordinary_days(daily: DataFrame, params: PatternParams = PatternParams()) -> DataFrame:
     """Days whose total lies within the connection-season's quartile bounds."""
     with_season = daily.withColumn("season", season("read_date"))
-    bounds = with_season.groupBy("icp", "season").agg(
-        F.percentile("daily_kwh", F.array(F.lit(params.day_lo_q), F.lit(params.day_hi_q))).alias(
-            "q"
-        )
-    )
-    return (
-        with_season.join(bounds, ["icp", "season"])
-        .where(F.col("daily_kwh").between(F.col("q")[0], F.col("q")[1]))
-        .select("icp", "read_date", "season", "is_weekend")
-    )
+    kept = iqr_filter(with_season, ["icp", "season"], "daily_kwh", params.day_lo_q, params.day_hi_q)
+    return kept.select("icp", "read_date", "season", "is_weekend")
 
 
 def typical_days_of(readings: DataFrame, params: PatternParams = PatternParams()) -> DataFrame:
@@ -274,7 +258,7 @@ def approx_load_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     A slot's group holds one value per ordinary day (at most a season), so
     the exact percentile's state is bounded however many connections there
     are, and Spark spills the aggregate when groups outgrow memory.  It meets
-    the approximate contract with zero rank error.
+    any approximate-quantile rank bound with zero error.
     """
     return load_pattern_of(typical_days_of(_readings(RawTables(spark, data_dir))))
 

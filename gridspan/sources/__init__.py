@@ -3,8 +3,10 @@
 from gridspan.sources.files import (
     read_interval_csv,
     read_meter_profiles,
+    read_report_csv,
     read_report_lines,
     read_tariff_csv,
+    read_tariffs,
     write_result,
 )
 from gridspan.sources.jdbc import read_sql_table
@@ -14,8 +16,10 @@ __all__ = [
     "RawTables",
     "read_interval_csv",
     "read_meter_profiles",
+    "read_report_csv",
     "read_report_lines",
     "read_sql_table",
     "read_tariff_csv",
+    "read_tariffs",
     "write_result",
 ]

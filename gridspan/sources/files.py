@@ -85,3 +85,47 @@ def write_result(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def read_report_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    skip_head: int = 15,
+    skip_foot: int = 7,
+) -> DataFrame:
+    """Read reports whose CSV table sits between a preamble and a footer.
+
+    Per file, the first ``skip_head`` lines and the last ``skip_foot`` are
+    dropped, the next line is the header and the rest are parsed with
+    ``schema`` (columns in file order).  Files are read in parallel; a file's
+    lines stay together because each file is read whole.
+    """
+    from pyspark.sql import Window
+
+    lines = read_report_lines(spark, path)
+    per_file = Window.partitionBy("file_name")
+    ranked = lines.select(
+        "file_name",
+        "line",
+        F.row_number().over(per_file.orderBy("line_no")).alias("rank"),
+        F.count(F.lit(1)).over(per_file).alias("n"),
+    )
+    body = ranked.where(
+        (F.col("rank") > skip_head + 1)
+        & (F.col("rank") <= F.col("n") - skip_foot)
+        & (F.trim("line") != "")
+    )
+    ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    parsed = body.select("file_name", F.from_csv("line", ddl).alias("r"))
+    return parsed.select("file_name", "r.*")
+
+
+def read_tariffs(spark: SparkSession, path: str, plans: list[str] | None = None) -> DataFrame:
+    """Read a wide tariff sheet CSV as rates per plan, day type and period."""
+    from gridspan.plans.ingest import tariff_rates
+
+    sheet = read_tariff_csv(spark, path)
+    if plans is not None:
+        sheet = sheet.select("is_we", "trading_period", *plans)
+    return tariff_rates(sheet).rows

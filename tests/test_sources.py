@@ -62,3 +62,19 @@ def test_predicates_are_columns(spark):
     assert df.where(year_predicate("trading_date", 2021)).count() == 1
     assert df.where(year_predicate("year", 2020, 2020)).count() == 1
     assert df.where(day_predicate("trading_date", dt.date(2022, 1, 1))).count() == 1
+
+
+def test_report_csv_and_tariffs(spark, scratch_dir):
+    from gridspan.sources import read_report_csv, read_tariffs
+
+    path = os.path.join(scratch_dir, "report.txt")
+    # A made-up report: two preamble lines, header, data, one footer line.
+    with open(path, "w") as f:
+        f.write("p1\np2\nStation,Tmax\n7,20.5\n\n8,-\nend\n")
+    rows = read_report_csv(spark, path, "station INT, tmax STRING", skip_head=2, skip_foot=1).collect()
+    assert [(r["station"], r["tmax"]) for r in rows] == [(7, "20.5"), (8, "-")]
+    sheet = os.path.join(scratch_dir, "sheet.csv")
+    with open(sheet, "w") as f:
+        f.write("isWE,Trading_Period,p1,p2\nTRUE,0:00,0.2,0.3\n")
+    rates = read_tariffs(spark, sheet, plans=["p2"]).collect()
+    assert [(r["plan_id"], r["is_weekend"], r["period"], r["rate_kwh"]) for r in rates] == [("p2", True, 1, 0.3)]
