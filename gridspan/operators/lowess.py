@@ -124,8 +124,13 @@ def lowess(
         fit=_FIT.format(weight=_WEIGHT),
         robustness=_ROBUSTNESS,
     )
+    # The smoothing is compute-heavy but its input is small in bytes; spread
+    # the series over the configured shuffle width so adaptive execution does
+    # not pack them into a single task.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     smoothed = (
-        gathered.withColumn("n", F.size("pts"))
+        gathered.repartition(width, *keys)
+        .withColumn("n", F.size("pts"))
         .withColumn("k", F.greatest(F.lit(2), F.floor(F.lit(frac) * F.col("n")).cast("int")))
         .withColumn("fit", F.expr(expr))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridspan.plans.ingest import resolve_readings
 from gridspan.plans.usage import load_pattern_of, typical_days_of
+from gridspan.session import cut_lineage
 from gridspan.sources.raw import RawTables
 
 SLOTS = 192
@@ -49,8 +50,15 @@ def shape_vectors(pattern: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(vectors: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    return model.transform(vectors)
+    """k-means on the shape vectors.
+
+    The vectors (one per connection) are checkpointed first, so the
+    iterations of k-means re-read them instead of re-running the pattern
+    pipeline from the raw reads.
+    """
+    stored = cut_lineage(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(stored)
+    return model.transform(stored)
 
 
 def load_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
