@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.operators.resolve import latest_per_key
-from gridspan.session import cut_lineage
+from gridspan.session import checkpoint_root
 
 MONTH_PARTITION = ("year", "month")
 
@@ -41,14 +42,17 @@ def merge_latest(
     order: Sequence[Column | str],
     values: Sequence[str],
     date_col: str,
+    staging: Staging,
 ) -> DataFrame:
     """Merge ``batch`` into the store, keeping the winning row per key.
 
     The store is partitioned by the year and month of ``date_col``.  Stored
     rows of the months the batch touches are read, merged with the batch by
     ``latest_per_key`` and written back with dynamic partition overwrite.  The
-    merged months are checkpointed first, so the write never reads the files
-    it replaces.  Returns the merged rows of the touched months.
+    merged months are first staged as their own Parquet table in the shared
+    checkpoint folder, so the write never reads the files it replaces; the
+    staged copy also lets a replayed batch start from stored data.  Returns
+    the merged rows of the touched months.
     """
     spark = batch.sparkSession
     columns = list(dict.fromkeys([*keys, *values]))
@@ -67,9 +71,36 @@ def merge_latest(
         ).select(*columns, *MONTH_PARTITION)
     else:
         merged = incoming
-    merged = cut_lineage(merged)
-    write_partitions(merged, store_path, MONTH_PARTITION)
-    return merged
+    staged = staging.stage(merged)
+    write_partitions(staged, store_path, MONTH_PARTITION)
+    return staged
+
+
+class Staging:
+    """Fresh Parquet folders under the shared checkpoint folder, removed when done.
+
+    Writing a frame and reading it back cuts its lineage, so overwriting a
+    store's months never reads the files being replaced.  ``clear`` removes
+    only the folders this object created.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        path = f"{checkpoint_root(self.spark)}/staging/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+        self.paths = []
 
 
 def _order_ref(o: Column | str) -> Column:
