@@ -27,22 +27,26 @@ from pyspark.sql import functions as F
 
 # Per target i: the k nearest points of a sorted series lie within k-1 ranks.
 _NEIGHBOURHOOD = """
-transform(sequence(1, n), i -> named_struct(
-  'lo', greatest(1, i - k + 1),
-  'hi', least(n, i + k - 1),
-  'dmax', try_element_at(
-            array_sort(transform(sequence(greatest(1, i - k + 1), least(n, i + k - 1)),
-                                 j -> abs(d.xs[j - 1] - d.xs[i - 1]))),
-            k)))
+transform(sequence(1, n), i ->
+  transform(array(named_struct(
+      'lo', greatest(1, i - k + 1),
+      'hi', least(n, i + k - 1),
+      'dmax', try_element_at(
+                sort_array(transform(sequence(greatest(1, i - k + 1), least(n, i + k - 1)),
+                                     j -> abs(d.xs[j - 1] - d.xs[i - 1]))),
+                k))), b ->
+    named_struct(
+      'lo', b.lo,
+      'hi', b.hi,
+      'tw', transform(sequence(b.lo, b.hi), j ->
+              CASE WHEN b.dmax IS NULL OR b.dmax <= 0D
+                        OR abs(d.xs[j - 1] - d.xs[i - 1]) >= b.dmax THEN 0D
+                   ELSE pow(1D - pow(abs(d.xs[j - 1] - d.xs[i - 1]) / b.dmax, 3), 3) END)))[0])
 """
 
-# Tricube of the distance to the target, times the robustness weight.
-_WEIGHT = """
-(CASE WHEN nb[i - 1].dmax IS NULL OR nb[i - 1].dmax <= 0D
-           OR abs(d.xs[j - 1] - d.xs[i - 1]) >= nb[i - 1].dmax THEN 0D
-      ELSE pow(1D - pow(abs(d.xs[j - 1] - d.xs[i - 1]) / nb[i - 1].dmax, 3), 3) END
- * s.rw[j - 1])
-"""
+# Tricube weight of neighbour j (computed once per point), times the
+# robustness weight of the current pass.
+_WEIGHT = "(nb[i - 1].tw[j - nb[i - 1].lo] * s.rw[j - 1])"
 
 # Weighted straight line through the neighbourhood, evaluated at the target
 # (x is centred on the target, so the fit at x0 is the intercept).
@@ -70,7 +74,7 @@ transform(sequence(1, n), i -> aggregate(
 
 # Bisquare robustness weights from the residuals of fit f.
 _ROBUSTNESS = """
-transform(array(array_sort(transform(zip_with(d.ys, f, (y, v) -> y - v), e -> abs(e)))), srt ->
+transform(array(sort_array(transform(zip_with(d.ys, f, (y, v) -> y - v), e -> abs(e)))), srt ->
   transform(array(CASE WHEN n % 2 = 1 THEN srt[(n + 1) div 2 - 1]
                        ELSE (srt[n div 2 - 1] + srt[n div 2]) / 2D END), med ->
     transform(zip_with(d.ys, f, (y, v) -> y - v), e -> CASE
@@ -110,7 +114,7 @@ def lowess(
     """
     keys = list(keys)
     gathered = df.groupBy(*keys).agg(
-        F.array_sort(
+        F.sort_array(
             F.collect_list(
                 F.struct(
                     F.col(x).cast("double").alias("x"), F.col(y).alias("y"), F.col(x).alias("x_orig")
