@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspan.plans.ingest import resolve_readings
@@ -42,6 +42,7 @@ def shape_vectors(pattern: DataFrame) -> DataFrame:
     )
     return per_icp.select(
         "icp",
+        shape.alias("shape"),
         array_to_vector(shape).alias("features"),
         (F.col("total") / F.greatest(F.lit(1), F.col("slots") / 48)).alias("mean_day_kwh"),
         F.col("peak.period").alias("peak_period"),
@@ -57,6 +58,13 @@ def cluster_shapes(vectors: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     pipeline from the raw reads.
     """
     stored = cut_lineage(vectors)
+    # k-means needs at least k distinct shapes; with fewer, each gets a cluster.
+    distinct_shapes = stored.select("shape").distinct().count()
+    if distinct_shapes <= k:
+        ranks = stored.select("shape").distinct().withColumn(
+            "cluster", F.dense_rank().over(Window.orderBy("shape")) - 1
+        )
+        return stored.join(ranks, "shape")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(stored)
     return model.transform(stored)
 
