@@ -164,3 +164,8 @@ LEFT JOIN gm USING (trading_date)
 LEFT JOIN gdt USING (trading_date)
 LEFT JOIN pa ON pa.trading_date = d.trading_date AND pa.node = n.node
 """
+
+GRID_SQL_EXTRACT_SQL = f"""
+SELECT *, 2022 AS year FROM ({GENERATION_BY_FUEL_DAILY_SQL}) g
+WHERE trading_date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+"""
