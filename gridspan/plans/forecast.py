@@ -3,9 +3,10 @@
 Both are built from Spark aggregates so that every connection or phase is a
 group of one distributed job; no history is collected to the driver.
 
-* Daily energy: for each connection, the mean of the same weekday over its
-  last ``weeks`` weeks of daily usage (falling back to the mean of those
-  weeks), for each of the ``horizon`` days after its last reading.
+* Daily energy: for each connection, the last week's median scaled by the
+  weekly shape of its last ``weeks`` weeks (each weekday's median relative to
+  those weeks' median), for each of the ``horizon`` days after its last
+  reading; ``forecast_accuracy`` scores it on held-out days.
 * Contract value: per phase, monthly contract-for-difference value over the
   back-test years is fitted with a linear trend in month number
   (``regr_slope`` / ``regr_intercept``) plus a calendar-month offset (the
@@ -24,16 +25,26 @@ from gridspan.sources.raw import RawTables
 
 
 def weekday_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Forecast ``daily`` (icp, read_date, daily_kwh) ``horizon`` days past each series."""
+    """Forecast ``daily`` (icp, read_date, daily_kwh) ``horizon`` days past each series.
+
+    The level is the median of the last seven days; the weekly shape is each
+    weekday's median over the last ``weeks`` weeks relative to those weeks'
+    median.  Medians keep the rare metering spikes from moving the forecast.
+    Forecast = level x shape of the target's weekday.
+    """
     last = daily.groupBy("icp").agg(F.max("read_date").alias("last_date"))
     recent = daily.join(last, "icp").where(
         F.col("read_date") > F.date_sub("last_date", 7 * weeks)
     )
     by_weekday = recent.groupBy("icp", F.dayofweek("read_date").alias("dow")).agg(
-        F.avg("daily_kwh").alias("weekday_kwh")
+        F.median("daily_kwh").alias("weekday_kwh")
     )
     level = recent.groupBy("icp").agg(
-        F.avg("daily_kwh").alias("level_kwh"), F.count(F.lit(1)).alias("basis_days")
+        F.median("daily_kwh").alias("period_kwh"),
+        F.median(F.when(F.col("read_date") > F.date_sub("last_date", 7), F.col("daily_kwh"))).alias(
+            "week_kwh"
+        ),
+        F.count(F.lit(1)).alias("basis_days"),
     )
     future = last.select(
         "icp",
@@ -42,6 +53,7 @@ def weekday_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> Dat
             "forecast_date"
         ),
     ).withColumn("dow", F.dayofweek("forecast_date"))
+    shape = F.coalesce(F.try_divide(F.col("weekday_kwh"), F.col("period_kwh")), F.lit(1.0))
     return (
         future.join(by_weekday, ["icp", "dow"], "left")
         .join(level, "icp")
@@ -49,7 +61,7 @@ def weekday_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> Dat
             "icp",
             "forecast_date",
             F.datediff("forecast_date", "last_date").alias("horizon_days"),
-            F.coalesce("weekday_kwh", "level_kwh").alias("forecast_kwh"),
+            (F.coalesce("week_kwh", "period_kwh") * shape).alias("forecast_kwh"),
             F.col("basis_days").cast("long").alias("basis_days"),
         )
     )
@@ -127,3 +139,37 @@ def cfd_value_forecast(
     return out.select(
         "phase", "month_start", "ahead", F.col("forecast").alias("forecast_cfd_value"), "history_months"
     )
+
+
+def forecast_accuracy(daily: DataFrame, holdout: int = 28, weeks: int = 8) -> DataFrame:
+    """Held-out accuracy per connection: forecast the last ``holdout`` days from the rest.
+
+    Returns the mean absolute error of the weekday forecast, that of carrying
+    the last observed day forward, and the skill 1 - mae / naive_mae.
+    """
+    last = daily.groupBy("icp").agg(F.max("read_date").alias("_last"))
+    marked = daily.join(last, "icp").withColumn(
+        "_cut", F.date_sub("_last", holdout)
+    )
+    train = marked.where(F.col("read_date") <= F.col("_cut")).select("icp", "read_date", "daily_kwh")
+    test = marked.where(F.col("read_date") > F.col("_cut")).select(
+        "icp", F.col("read_date").alias("forecast_date"), F.col("daily_kwh").alias("actual_kwh")
+    )
+    fc = weekday_forecast(train, holdout, weeks)
+    last_seen = train.groupBy("icp").agg(F.max_by("daily_kwh", "read_date").alias("naive_kwh"))
+    scored = fc.join(test, ["icp", "forecast_date"]).join(last_seen, "icp")
+    agg = scored.groupBy("icp").agg(
+        F.avg(F.abs(F.col("forecast_kwh") - F.col("actual_kwh"))).alias("mae_kwh"),
+        F.avg(F.abs(F.col("naive_kwh") - F.col("actual_kwh"))).alias("naive_mae_kwh"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return agg.withColumn(
+        "skill", F.lit(1.0) - F.try_divide(F.col("mae_kwh"), F.col("naive_mae_kwh"))
+    )
+
+
+def demand_forecast_accuracy(spark: SparkSession, data_dir: str, holdout: int = 28) -> DataFrame:
+    """Held-out accuracy of the daily energy forecast per connection."""
+    readings = resolve_readings(RawTables(spark, data_dir).interval_reads).rows
+    daily = daily_usage_of(readings).select("icp", "read_date", "daily_kwh")
+    return forecast_accuracy(daily, holdout)

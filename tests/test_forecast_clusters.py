@@ -32,6 +32,13 @@ def test_weekday_forecast_on_held_out_days(spark):
     assert max(errors) < 1e-9 and np.mean(naive) > 0.5
 
 
+def test_forecast_accuracy_scores_held_out_days(spark):
+    history = _weekly_series(spark, [("a", 10.0)], 140)
+    row = forecast.forecast_accuracy(history, holdout=14).first()
+    assert row["days"] == 14 and row["mae_kwh"] < 1e-9
+    assert row["naive_mae_kwh"] > 0.5 and abs(row["skill"] - 1.0) < 1e-9
+
+
 def test_monthly_trend_forecast_recovers_a_trend(spark):
     rows = []
     for k in range(24):
