@@ -252,17 +252,9 @@ def grid_year_panel(
     prices = resolve_prices(
         t.node_prices.where(in_years("trading_date", year, year) & F.col("node").isin(*nodes))
     )
+    # Null on dates without carbon rows (the rollup is a full outer join).
     emissions = emission_rollup(carbon, gen, "day").select(
-        "trading_date",
-        F.when(F.col("emission_kt").isNotNull(), F.col("emission_kt")).alias("emission_kt"),
-        "intensity_g_per_kwh",
-    )
-    # emission_kt is null on dates without carbon rows.
-    carbon_dates = carbon.select("trading_date").distinct().withColumn("_has_c", F.lit(True))
-    emissions = emissions.join(carbon_dates, "trading_date", "left").select(
-        "trading_date",
-        F.when(F.col("_has_c"), F.col("emission_kt")).alias("emission_kt"),
-        "intensity_g_per_kwh",
+        "trading_date", "emission_kt", "intensity_g_per_kwh"
     )
     gen_daily = generation_by_fuel(gen, "day")
     avg = daily_spot_average_of(prices).select("node", "trading_date", "avg_price_mwh")
