@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import floor_zero, format_measure, is_weekend, round_half_even
-from gridspan.functions.calendar import in_years
 from gridspan.plans.grid import daily_median_of
 from gridspan.plans.ingest import (
     long_carbon,

@@ -11,7 +11,6 @@ from gridspan.plans.ingest_sql import (
     RESOLVED_READINGS_CTE,
     TARIFF_RATES_CTE,
     WEATHER_LINES_CTE,
-    periods_in,
 )
 
 
