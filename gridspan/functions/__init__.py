@@ -3,6 +3,7 @@
 from gridspan.functions.calendar import (
     day_name,
     is_weekend,
+    parse_short_date,
     season,
     year_bounds,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "is_weekend",
     "nan_to_null",
     "parse_period",
+    "parse_short_date",
     "period_from_column_name",
     "period_code",
     "period_label",

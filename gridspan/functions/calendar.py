@@ -49,3 +49,28 @@ def in_years(date, first: int | None, last: int | None = None) -> Column:
     if last is not None:
         cond = cond & (d <= F.lit(dt.date(last, 12, 31)))
     return cond
+
+
+SHORT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+
+
+def parse_short_date(text) -> Column:
+    """``dd/mm/yy`` to a date: ``yy`` from 69 to 99 is 19yy, otherwise 20yy.
+
+    Null when the text does not match or names no real day.
+    """
+    s = as_col(text)
+    yy = F.regexp_extract(s, SHORT_DATE, 3).cast("int")
+    year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
+    return F.when(
+        s.rlike(SHORT_DATE),
+        F.try_to_date(
+            F.format_string(
+                "%04d-%02d-%02d",
+                year,
+                F.regexp_extract(s, SHORT_DATE, 2).cast("int"),
+                F.regexp_extract(s, SHORT_DATE, 1).cast("int"),
+            ),
+            "yyyy-MM-dd",
+        ),
+    )

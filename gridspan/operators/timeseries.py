@@ -124,6 +124,16 @@ def unpivot_periods(df: DataFrame, ids: Sequence[str], prefix: str, value: str)
     return df.select(*ids, F.inline(cells))
 
 
+def pivot_fuels(df: DataFrame, index: Sequence[str], fuels: Sequence[str], value: str = "mwh",
+                fuel_col: str = "fuel") -> DataFrame:
+    """One column per fuel (listed, so Spark plans one conditional aggregate).
+
+    Expects one row per index and fuel; duplicate keys are an input error the
+    caller should resolve first.
+    """
+    return df.groupBy(*index).pivot(fuel_col, list(fuels)).agg(F.first(value))
+
+
 def unpivot_variants(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str, value: str
                      ) -> DataFrame:
     """Turn one column per plan, tilt or node into (name, value) rows."""

@@ -22,7 +22,7 @@ from gridspan.plans.ingest import (
     resolve_prices,
     temperature_summary,
 )
-from gridspan.operators.timeseries import stack_series
+from gridspan.operators.timeseries import pivot_fuels, stack_series
 from gridspan.session import write_table
 from gridspan.sources.jdbc import read_sql_table, year_predicate
 from gridspan.sources.raw import RawTables
@@ -295,7 +295,7 @@ def grid_day_panel(
     gen = long_generation(t.generation_detail.where(on_day)).rows
     carbon = long_carbon(t.carbon_intensity.where(on_day))
     prices = resolve_prices(t.node_prices.where(on_day & F.col("node").isin(*nodes)))
-    fuel_mwh = gen.groupBy("period").pivot("fuel", list(FUELS)).agg(F.first("mwh"))
+    fuel_mwh = pivot_fuels(gen, ["period"], FUELS)
     fuel_mwh = fuel_mwh.select(
         "period", *[F.col(f"`{f}`").alias(fuel_column(f, "mwh")) for f in FUELS]
     )

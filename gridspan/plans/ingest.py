@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import nan_to_null, parse_period, periods_in_day, round_half_even
+from gridspan.functions.calendar import parse_short_date
 from gridspan.functions.periods import period_from_column_name, with_period
 from gridspan.operators.resolve import latest_per_key, split_valid
 from gridspan.session import write_table
@@ -315,7 +316,6 @@ def ingest_tariff_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_PREAMBLE = 15
 REPORT_FOOTER = 7
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-SHORT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 
 
 def _report_field(fields, header, name: str):
@@ -361,20 +361,7 @@ def report_data_lines(lines: DataFrame) -> Ingested:
     fields = F.split("line", ",")
     station_txt = _report_field(fields, F.col("header"), "Station")
     date_txt = _report_field(fields, F.col("header"), "Date(NZST)")
-    yy = F.regexp_extract(date_txt, SHORT_DATE, 3).cast("int")
-    year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-    obs_date = F.when(
-        date_txt.rlike(SHORT_DATE),
-        F.try_to_date(
-            F.format_string(
-                "%04d-%02d-%02d",
-                year,
-                F.regexp_extract(date_txt, SHORT_DATE, 2).cast("int"),
-                F.regexp_extract(date_txt, SHORT_DATE, 1).cast("int"),
-            ),
-            "yyyy-MM-dd",
-        ),
-    )
+    obs_date = parse_short_date(date_txt)
     parsed = joined.select(
         "file_name",
         "line_no",

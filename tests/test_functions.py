@@ -16,6 +16,7 @@ from gridspan.functions import (
     season,
     is_weekend,
     day_name,
+    parse_short_date,
 )
 
 
@@ -87,3 +88,9 @@ def test_calendar_attributes(spark):
     rows = df.select(season("d"), is_weekend("d"), day_name("d")).collect()
     assert tuple(rows[0]) == ("high", True, "Sunday")
     assert tuple(rows[1]) == ("low", False, "Monday")
+
+
+def test_parse_short_date(spark):
+    df = spark.createDataFrame([("01/01/99",), ("1/2/69",), ("31/12/68",), ("31/02/21",), ("2021-01-01",)], "s string")
+    got = [r[0] for r in df.select(parse_short_date("s")).collect()]
+    assert got == [dt.date(1999, 1, 1), dt.date(1969, 2, 1), dt.date(2068, 12, 31), None, None]
