@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -43,6 +44,7 @@ def merge_latest(
     values: Sequence[str],
     date_col: str,
     staging: Staging,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the store, keeping the winning row per key.
 
@@ -50,10 +52,18 @@ def merge_latest(
     rows of the months the batch touches are read, merged with the batch by
     ``latest_per_key`` and written back with dynamic partition overwrite.  The
     merged months are first staged as their own Parquet table in the shared
-    checkpoint folder, so the write never reads the files it replaces; the
-    staged copy also lets a replayed batch start from stored data.  Returns
-    the merged rows of the touched months.
+    checkpoint folder, so the write never reads the files it replaces.
+
+    The staged copy is kept until the caller finishes the batch.  If the
+    process stops after staging, a replay of the same ``batch_id`` finds the
+    complete staged copy and rewrites the store's months from it, so a store
+    write cut short is repaired rather than merged again from damaged months.
+    Returns the merged rows of the touched months.
     """
+    recovered = staging.recover(batch_id) if batch_id is not None else None
+    if recovered is not None:
+        write_partitions(recovered, store_path, MONTH_PARTITION)
+        return recovered
     spark = batch.sparkSession
     columns = list(dict.fromkeys([*keys, *values]))
     incoming = with_month(
@@ -71,35 +81,53 @@ def merge_latest(
         ).select(*columns, *MONTH_PARTITION)
     else:
         merged = incoming
-    staged = staging.stage(merged)
+    staged = staging.stage(merged, batch_id)
     write_partitions(staged, store_path, MONTH_PARTITION)
     return staged
 
 
 class Staging:
-    """Fresh Parquet folders under the shared checkpoint folder, removed when done.
+    """Staged copies of merged months under the shared checkpoint folder.
 
-    Writing a frame and reading it back cuts its lineage, so overwriting a
-    store's months never reads the files being replaced.  ``clear`` removes
-    only the folders this object created.
+    Each store gets its own staging folder; a batch's copy is named by its
+    batch id and written with a completion marker.  ``clear`` removes only the
+    folders this object created, and is called once the batch has finished;
+    after a failure the copies stay so the replay can recover from them.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, store_path: str):
         self.spark = spark
+        digest = hashlib.sha1(store_path.encode()).hexdigest()[:16]
+        self.root = f"{checkpoint_root(spark)}/staging/{digest}"
         self.paths: list[str] = []
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        path = f"{checkpoint_root(self.spark)}/staging/{uuid.uuid4().hex}"
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def stage(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+        tag = "adhoc" if batch_id is None else f"batch-{batch_id}"
+        path = f"{self.root}/{tag}-{uuid.uuid4().hex}"
         df.write.parquet(path)
         self.paths.append(path)
         return self.spark.read.parquet(path)
 
+    def recover(self, batch_id: int) -> DataFrame | None:
+        """A complete staged copy left by an earlier attempt at ``batch_id``, if any."""
+        pattern, fs = self._fs(f"{self.root}/batch-{batch_id}-*")
+        found = fs.globStatus(pattern) or []
+        for status in found:
+            folder = status.getPath().toString()
+            marker, _ = self._fs(f"{folder}/_SUCCESS")
+            if fs.exists(marker):
+                return self.spark.read.parquet(folder)
+        return None
+
     def clear(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.paths:
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+            hadoop_path, fs = self._fs(path)
+            fs.delete(hadoop_path, True)
         self.paths = []
 
 
