@@ -142,3 +142,14 @@ def test_solar_yield_labels(spark):
     out = ingest.solar_yields(raw)
     assert sorted((r["period"], r["unit_yield"]) for r in out.rows.collect()) == [(25, 0.1), (49, None)]
     assert out.quarantine.count() == 1
+
+
+def test_many_copies_of_one_reading_resolve_once(spark):
+    """A file reloaded thousands of times (made-up rows) still yields one value."""
+    d = dt.date(2022, 7, 1)
+    values = {"icp": "H", "meter_serial": "M1", "register": "UN", "read_date": d, "trading_period": "12:00",
+              "kwh": 0.75, "read_type": "A", "source_file": "hot.csv", "loaded_at": T0}
+    copies = spark.range(20000).select(*[F.lit(v).alias(k) for k, v in values.items()])
+    others = _reads(spark, [("H", "M1", "UN", d, "12:30", 0.25, "A", "hot.csv", T0)])
+    got = {r["period"]: r["kwh"] for r in ingest.resolve_readings(copies.union(others)).rows.collect()}
+    assert got == {25: 0.75, 26: 0.25}
