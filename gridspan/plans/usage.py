@@ -319,17 +319,32 @@ def household_bill_projection(
 
 
 def cheapest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheapest eligible plan per connection and the saving against its own plan."""
+    """Cheapest eligible plan per connection and the saving against its own plan.
+
+    A plan is eligible when every slot of the connection's pattern has a rate.
+    Eligibility is counted in the same aggregates as the yearly cost, so the
+    pattern pipeline runs once.
+    """
     t = RawTables(spark, data_dir)
-    projection, priced = _projection(t, None, None, PatternParams())
-    eligible = (
-        priced.groupBy("icp", "plan_id")
-        .agg(F.count(F.when(F.col("rate_kwh").isNull(), 1)).alias("_missing"))
-        .where(F.col("_missing") == 0)
-        .select("icp", "plan_id")
+    params = PatternParams()
+    proposed = apply_proposal_of(_priced(t, params), None, None)
+    day_costs = proposed.groupBy("icp", "plan_id", *DAY_TYPES).agg(
+        F.coalesce(F.sum(F.col("rate_kwh") * F.col("pattern_kwh") * F.col("billable")), F.lit(0.0)).alias(
+            "pattern_cost"
+        ),
+        F.count(F.when(F.col("rate_kwh").isNull(), 1)).alias("_missing"),
     )
-    costs = projection.join(eligible, ["icp", "plan_id"]).select(
-        "icp", "plan_id", "annual_pattern_cost"
+    counts = calendar_counts(spark.range(1).select(F.lit(params.projection_year).alias("year")))
+    weighted = day_costs.join(F.broadcast(counts.select(*DAY_TYPES, "days")), DAY_TYPES, "left")
+    n = F.coalesce(F.col("days"), F.lit(0))
+    costs = (
+        weighted.groupBy("icp", "plan_id")
+        .agg(
+            F.sum(F.col("pattern_cost") * n).alias("annual_pattern_cost"),
+            F.sum("_missing").alias("_missing"),
+        )
+        .where(F.col("_missing") == 0)
+        .select("icp", "plan_id", "annual_pattern_cost")
     )
     best = costs.groupBy("icp").agg(
         F.min(F.struct("annual_pattern_cost", "plan_id")).alias("_best")
