@@ -14,22 +14,26 @@ things keep the work in proportion to the corpus:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, ShortType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from gridspan.llm.components import connected_components
-from gridspan.llm.texts import WordCache, annotate
+from gridspan.llm.texts import WordCache, annotate, slices, utf8
 from gridspan.session import cut_lineage
 
 #: Shared n-grams that must be seen among the lowest by hash.
-SHARED = 16
-#: Cells of the hash range in which the sizes of two sets are compared.
-CELLS = 16
+SHARED = 32
+#: Most ids that are sent to every task (16 MB).
+BROADCAST_IDS = 2_000_000
+#: Bits of a set's parity map, and of its folded copy that goes with every n-gram.
+BITS, FEW_BITS = 2048, 512
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -66,8 +70,12 @@ def least_size(size: Column | int, percent: int) -> Column | int:
     return F.ceil(size * percent / F.lit(100)).cast("long")
 
 
-def sketch(docs: DataFrame, words: int, percent: int, text: str = "text") -> DataFrame:
-    """Size, checksum, lowest n-grams and cell sizes of every document's set."""
+def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Size, checksum, lowest n-grams and parity map of every document's set.
+
+    Each n-gram flips one bit of the map, so two maps differ in no more bits than
+    their sets differ in n-grams.
+    """
 
     def start():
         shingle = Shingler(words)
@@ -75,11 +83,13 @@ def sketch(docs: DataFrame, words: int, percent: int, text: str = "text") -> Dat
         def one(text: bytes | None):
             grams = shingle(text)
             if not len(grams):
-                return 0, None, None, None
+                return 0, None, None, None, None
             needed = least_size(len(grams), percent)
             lowest = grams[: len(grams) - needed + min(needed, SHARED)].view(np.int64)
-            cells = np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=CELLS)
-            return len(grams), blake2b(grams.tobytes(), digest_size=16).digest(), lowest, np.minimum(cells, 32767)
+            flips = np.bincount((grams % np.uint64(BITS)).astype(np.int64), minlength=BITS)
+            parity = np.packbits(flips % 2 == 1).view(np.int64)
+            folded = np.bitwise_xor.reduce(parity.reshape(-1, FEW_BITS // 64))
+            return len(grams), blake2b(grams.tobytes(), digest_size=16).digest(), lowest, parity, folded
 
         def compute(texts):
             return list(zip(*map(one, texts), strict=True))
@@ -90,25 +100,27 @@ def sketch(docs: DataFrame, words: int, percent: int, text: str = "text") -> Dat
         StructField("n_shingles", LongType()),
         StructField("checksum", BinaryType()),
         StructField("lowest", ArrayType(LongType())),
-        StructField("cells", ArrayType(ShortType())),
+        StructField("parity", ArrayType(LongType())),
+        StructField("folded", ArrayType(LongType())),
     ]
-    return annotate(docs, start, fields, text=text, keep=["doc_id"])
+    return annotate(docs, start, fields, keep=["doc_id"])
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shared n-grams of each set: gram, doc_id, n_shingles, cells, shared, place.
+    """The rarest shared n-grams of each set: gram, doc_id, n_shingles, folded, shared, place.
 
     ``shared`` counts the set's low n-grams that others have too, ``place`` runs
     over them from the rarest.
     """
-    grams = sets.select("doc_id", "n_shingles", F.explode("lowest").alias("gram"))
+    grams = sets.select("doc_id", F.explode("lowest").alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
     # Both of two similar sets show this many common n-grams among their lowest.
     needed = F.least(F.lit(SHARED), least_size(least_size(F.col("n_shingles"), percent), percent))
     ordered = (
         grams.join(frequency, "gram")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("_n", "gram"))).alias("_grams"))
+        .join(sets.select("doc_id", "n_shingles", "folded"), "doc_id")
         .withColumns({"shared": F.size("_grams"), "_needed": needed})
         .where(F.col("shared") >= F.col("_needed"))
     )
@@ -116,6 +128,7 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
         ordered.select(
             "doc_id",
             "n_shingles",
+            "folded",
             "shared",
             F.posexplode(F.slice("_grams", F.lit(1), (F.col("shared") - F.col("_needed") + 1).cast("int"))).alias(
                 "place", "_gram"
@@ -123,37 +136,77 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
         )
         .withColumn("gram", F.col("_gram.gram"))
         .drop("_gram")
-        .join(sets.select("doc_id", "cells"), "doc_id")
     )
 
 
+def _not_too_far(a: str, b: str, bits: str, size: int, percent: int) -> Column:
+    """Whether two parity maps differ in no more bits than similar sets can differ in n-grams."""
+    flips = (F.bit_count(F.col(f"{a}.{bits}")[i].bitwiseXOR(F.col(f"{b}.{bits}")[i])) for i in range(size // 64))
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (100 + percent) * reduce(Column.__add__, flips) <= (100 - percent) * both
+
+
 def _may_be_similar(percent: int) -> Column:
-    """Length, positional and suffix filters on two members a and b of a prefix n-gram."""
+    """Length, positional and suffix filters on two members a and b of a prefix n-gram.
+
+    The parity maps stand in for a suffix filter: they bound the difference of
+    the whole sets, not only of what lies behind the common n-gram.
+    """
     small, large = (f(F.col("a.n_shingles"), F.col("b.n_shingles")) for f in (F.least, F.greatest))
-    both = F.col("a.n_shingles") + F.col("b.n_shingles")
     left = F.least(*(F.col(f"{x}.shared") - F.col(f"{x}.place") for x in "ab"))
     seen = F.least(*(F.col(f"{x}.place") for x in "ab"))
-    apart = F.aggregate(
-        F.zip_with("a.cells", "b.cells", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda x, y: x + y
-    )
     return (
         (100 * small >= percent * large)
         & (left + seen >= F.least(F.lit(SHARED), least_size(small, percent)))
-        & ((100 + percent) * apart <= (100 - percent) * both)
+        & _not_too_far("a", "b", "folded", FEW_BITS, percent)
     )
 
 
-def _verify(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _pairs(met: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of the members in ``met`` whose full parity maps are near enough."""
+    pairs = met.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b"))
+    pairs = pairs.where(F.col("a") != F.col("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(
+            maps.select(F.col("doc_id").alias(side), F.struct("n_shingles", "parity").alias(f"_{side}")), side
+        )
+    return pairs.where(_not_too_far("_a", "_b", "parity", BITS, percent)).select("a", "b")
+
+
+def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole sets are similar enough."""
-    common = F.size(F.array_intersect("_a", "_b"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = Shingler(words)
+        last, other = None, np.zeros(0, dtype=np.uint64)
+        for batch in batches:
+            for part in slices(batch):
+                linked = []
+                for b, one, two in zip(part["b"].to_pylist(), utf8(part["_a"]), utf8(part["_b"]), strict=True):
+                    if b != last:  # pairs come in the order of b
+                        last, other = b, shingle(two)
+                    grams = shingle(one)
+                    common = len(np.intersect1d(grams, other, assume_unique=True))
+                    linked.append(100 * common >= percent * (len(grams) + len(other) - common))
+                yield part.select(["a", "b"]).filter(pa.array(linked, type=pa.bool_()))
+
     return (
-        pairs.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("_a")), "a")
-        .join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("_b")), "b")
-        .where(100 * common >= percent * (F.size("_a") + F.size("_b") - common))
-        .select("a", "b")
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_b")), "b")
+        .select("a", "b", "_a", "_b")
+        .mapInArrow(run, "a long, b long")
     )
 
 
+def only(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose doc_id is (or, for left_anti, is not) in ``ids``.
+
+    Up to BROADCAST_IDS ids go to every task, which leaves the rows where they
+    are; beyond that both sides are shuffled.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
 def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, text: str = "text") -> DataFrame:
     """Groups of documents linked by similar sets of ``words``-grams.
 
@@ -162,30 +215,25 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, text: str
     their intersection is at least ``percent`` % of their union.  Returns doc_id,
     n_shingles and component_id, the smallest id that links lead to.  A null text
     or one without words has no n-grams and links with nothing.  ``doc_id`` is
-    taken to be unique; rows that repeat one are returned as often.
+    taken to be unique; rows that repeat one with the same text are returned as
+    often.
     """
-    sketched = cut_lineage(sketch(docs.select("doc_id", text), words, percent, text))
-    first = (
-        sketched.where(F.col("checksum").isNotNull()).groupBy("checksum").agg(F.min("doc_id").alias("first"))
-    )
-    sets = sketched.dropDuplicates(["doc_id"]).join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
+    sketched = cut_lineage(sketch(docs, words, percent))
+    sums = sketched.select("doc_id", "checksum").where(F.col("checksum").isNotNull())
+    first = sums.groupBy("checksum").agg(F.min("doc_id").alias("first"))
+    copies = sums.join(first, "checksum").where(F.col("doc_id") != F.col("first")).select("doc_id")
+    sets = only(sketched.where(F.col("checksum").isNotNull()), cut_lineage(copies), "left_anti")
     met = cut_lineage(prefixes(sets, percent))
-
     members = met.select("doc_id").distinct()
-    grams = cut_lineage(_whole_sets(docs.join(members, "doc_id", "left_semi"), words, text))
+    texts = cut_lineage(only(docs, members))
+    maps = cut_lineage(only(sketched.select("doc_id", "n_shingles", "parity"), members).dropDuplicates(["doc_id"]))
 
     # Everyone who meets in an n-gram is compared with the smallest id there.
-    hubs = met.groupBy("gram").agg(F.min_by(F.struct("doc_id", "n_shingles", "shared", "place", "cells"), "doc_id").alias("b"))
-    pairs = (
-        met.alias("a")
-        .join(hubs.alias("h"), "gram")
-        .select(F.struct("a.*").alias("a"), F.col("h.b").alias("b"))
-        .where((F.col("a.doc_id") != F.col("b.doc_id")) & _may_be_similar(percent))
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        .distinct()
-    )
-    pairs = cut_lineage(pairs)
-    links = cut_lineage(_verify(pairs, grams, percent))
+    hubs = met.groupBy("gram").agg(F.min_by(F.struct(*met.columns), "doc_id").alias("b")).select("b.*")
+    with_hub = met.alias("a").join(hubs.alias("b"), (F.col("a.gram") == F.col("b.gram")) & _may_be_similar(percent))
+    pairs = cut_lineage(_pairs(with_hub, maps, percent))
+    links = cut_lineage(_verify(pairs, texts, words, percent))
     joined = connected_components(links)
 
     # Those who meet but are still in different groups are compared with each other.
@@ -196,24 +244,10 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, text: str
     grouped = cut_lineage(
         grouped.join(mixed.where(F.col("_low") < F.col("_high")).select("gram"), "gram", "left_semi")
     )
-    cells = grouped.select("gram", "component").distinct()
-    apart = (
-        cells.alias("x")
-        .join(cells.alias("y"), "gram")
-        .where(F.col("x.component") < F.col("y.component"))
-        .select("gram", F.col("x.component").alias("_x"), F.col("y.component").alias("_y"))
-    )
-    one = grouped.select("gram", F.col("component").alias("_x"), F.struct(*met.columns).alias("a"))
-    other = grouped.select("gram", F.col("component").alias("_y"), F.struct(*met.columns).alias("b"))
-    rest = (
-        apart.join(one, ["gram", "_x"])
-        .join(other, ["gram", "_y"])
-        .where(_may_be_similar(percent))
-        .select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = cut_lineage(_verify(rest, grams, percent))
+    elsewhere = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
+    across = grouped.alias("a").join(grouped.alias("b"), elsewhere & _may_be_similar(percent))
+    rest = _pairs(across, maps, percent).join(pairs, ["a", "b"], "left_anti")
+    more = cut_lineage(_verify(rest, texts, words, percent))
     if not more.isEmpty():
         joined = connected_components(
             joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more)
@@ -227,25 +261,15 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, text: str
     )
 
 
-def _whole_sets(docs: DataFrame, words: int, text: str) -> DataFrame:
-    def start() -> Callable:
-        shingle = Shingler(words)
-        return lambda texts: [[shingle(t).view(np.int64) for t in texts]]
-
-    return annotate(docs, start, [StructField("grams", ArrayType(LongType()))], text=text, keep=["doc_id"]).dropDuplicates(
-        ["doc_id"]
-    )
-
-
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """One document of each group of similar ones: the one with the smallest id.
 
-    All columns are kept.  Documents without words stay; of rows that repeat an
-    id one stays.
+    All columns are kept.  Documents without words stay, and rows that repeat an
+    id share its fate.
     """
     groups = similar_groups(docs, words, percent, text)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return only(docs, cut_lineage(dropped), "left_anti").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
