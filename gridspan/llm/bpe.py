@@ -105,8 +105,8 @@ class TextCodec:
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.names = {i: t.encode() for t, i in tokenizer_json(path)["model"]["vocab"].items()}
         self.names |= {i: t.encode() for t, i in self.added.items()}
-        self.words = WordCache(self._word_ids, limit=400_000)
-        self.cells = WordCache(self._cell_ids, limit=400_000)
+        self.words = WordCache(self._word_ids, limit=600_000)
+        self.cells = WordCache(self._cell_ids, limit=1_000_000)
 
     def _word_ids(self, word: bytes) -> bytes:
         return array("I", self.encoder.encode(word.decode())).tobytes()

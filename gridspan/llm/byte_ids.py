@@ -31,7 +31,7 @@ class ByteIds:
             special_tokens=added_tokens(path),
         )
         self.special = [t.encode() for t in added_tokens(path)]
-        self.later = WordCache(self._word, limit=600_000)
+        self.later = WordCache(self._word, limit=1_200_000)
 
     def _ids(self, text: bytes) -> bytes:
         string = text.decode("utf-8", "replace")

@@ -9,9 +9,10 @@ not split a sentence but a foreign passage gets its own span.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from gridspan.llm.texts import WordCache, annotate, slices, utf8
+from gridspan.llm.texts import annotate, slices, utf8
 
 UNDETERMINED = "und"
 #: Trigrams are counted in this many hash buckets per language.
@@ -51,11 +52,44 @@ def script_of(word: str) -> str:
     return "other"
 
 
-def trigram_buckets(word: str) -> np.ndarray:
-    """Hash buckets of the trigrams of a lower-case word with its borders marked."""
-    codes = np.frombuffer(f" {word} ".encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    mixed = (codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1]) * np.uint64(0x85EBCA77) + codes[2:]
-    return (mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(48)).astype(np.int64) % BUCKETS
+@lru_cache(maxsize=1)
+def letter_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each code point up to 65,535: whether it is a letter, its lower case, and its script's number."""
+    letters = [chr(c) for c in range(1 << 16)]
+    names = [*SCRIPTS, "other"]
+    lower = [ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in letters]
+    scripts = np.full(1 << 16, len(SCRIPTS), dtype=np.uint8)
+    for name, ranges in SCRIPTS.items():
+        for low, high in ranges:
+            scripts[low : high + 1] = names.index(name)
+    return np.array([c.isalpha() for c in letters]), np.array(lower, dtype=np.uint32), scripts
+
+
+@dataclass(frozen=True)
+class Words:
+    """Words of a text: where each starts and ends, its script, and the trigrams around all letters."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    scripts: np.ndarray
+    buckets: np.ndarray  # one per letter
+    first_bucket: np.ndarray  # of each word
+
+
+def words_of(text: bytes) -> Words:
+    """Runs of letters; a trigram is a letter with its neighbours, a word's border counting as a space."""
+    is_letter, lower, scripts = letter_tables()
+    codes = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+    codes = np.minimum(codes, (1 << 16) - 1)
+    mask = np.concatenate([[False], is_letter[codes], [False]])
+    starts, ends = (np.flatnonzero(e) for e in (mask[1:] & ~mask[:-1], mask[:-1] & ~mask[1:]))
+    marked = np.full(len(mask), 32, dtype=np.uint64)
+    marked[1:-1][mask[1:-1]] = lower[codes[mask[1:-1]]]
+    at = np.flatnonzero(mask)
+    mixed = (marked[at - 1] * np.uint64(0x9E3779B1) + marked[at]) * np.uint64(0x85EBCA77) + marked[at + 1]
+    buckets = (mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(48)).astype(np.int64) % BUCKETS
+    lengths = ends - starts
+    return Words(starts, ends, scripts[codes[starts]], buckets, np.cumsum(lengths) - lengths)
 
 
 @dataclass(frozen=True)
@@ -64,15 +98,15 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     scores: np.ndarray  # bucket x language
-    scripts: dict[str, np.ndarray]  # script -> mask of the languages seen in it
+    scripts: np.ndarray  # script x language: whether the language is written in it
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Score of one word under each language; languages of other scripts are ruled out."""
-        total = self.scores[trigram_buckets(word.lower())].sum(axis=0)
-        allowed = self.scripts.get(script_of(word))
-        if allowed is not None:
-            total = np.where(allowed, total, total.min() - 2 * SWITCH_PENALTY)
-        return total - total.max()
+    def word_scores(self, words: Words) -> np.ndarray:
+        """Score of each word under each language, 0 for the best; languages of other scripts are ruled out."""
+        total = np.add.reduceat(self.scores[words.buckets], words.first_bucket, axis=0)
+        allowed = self.scripts[words.scripts]
+        ruled_out = ~allowed & allowed.any(axis=1)[:, None]
+        total = np.where(ruled_out, total.min(axis=1)[:, None] - 2 * SWITCH_PENALTY, total)
+        return total - total.max(axis=1)[:, None]
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -85,27 +119,26 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, dtype=np.int64))
-        scripts: Counter = Counter()
-        buckets = WordCache(lambda w: trigram_buckets(w.decode()).astype("<u2").tobytes(), limit=200_000)
+        scripts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(SCRIPTS) + 1, dtype=np.int64))
         for batch in batches:
             for part in slices(batch):
-                ids = defaultdict(list)
-                for words, name in zip(utf8(part.column(text)), part.column(lang).to_pylist(), strict=True):
-                    found = LETTERS.findall(words.decode("utf-8", "replace"))
-                    scripts.update((name, s) for s in {script_of(c) for c in {w[0] for w in found}})
-                    ids[name].append(buckets.join([w.lower().encode() for w in found]))
-                for name, parts in ids.items():
-                    sums[name] += np.bincount(np.frombuffer(b"".join(parts), dtype="<u2"), minlength=BUCKETS)
-        rows = [(name, int(b), "", int(v[b])) for name, v in sums.items() for b in np.flatnonzero(v)]
-        rows += [(name, -1, script, n) for (name, script), n in scripts.items()]
+                found = defaultdict(list)
+                for value, name in zip(utf8(part.column(text)), part.column(lang).to_pylist(), strict=True):
+                    found[name].append(words_of(value))
+                for name, texts in found.items():
+                    sums[name] += np.bincount(np.concatenate([w.buckets for w in texts]), minlength=BUCKETS)
+                    seen = np.concatenate([w.scripts for w in texts])
+                    scripts[name] += np.bincount(seen, minlength=len(SCRIPTS) + 1)
+        rows = [(name, int(b), int(v[b])) for name, v in sums.items() for b in np.flatnonzero(v)]
+        rows += [(name, -1 - int(s), int(v[s])) for name, v in scripts.items() for s in np.flatnonzero(v)]
         if rows:
             arrays = [pa.array(c) for c in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["lang", "bucket", "script", "n"])
+            yield pa.RecordBatch.from_arrays(arrays, names=["lang", "bucket", "n"])
 
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sums = (
-        usable.select(text, lang).mapInArrow(count, "lang string, bucket long, script string, n long")
-        .groupBy("lang", "bucket", "script")
+        usable.select(text, lang).mapInArrow(count, "lang string, bucket long, n long")
+        .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
@@ -114,13 +147,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     counts = np.full((BUCKETS, len(languages)), 0.5)
     grams = sums[sums["bucket"] >= 0]
     counts[grams["bucket"], grams["lang"].map(column).astype(int)] += grams["n"]
-    scripts: dict[str, np.ndarray] = {}
+    words = np.zeros((len(SCRIPTS) + 1, len(languages)))
     seen = sums[sums["bucket"] < 0]
-    most = seen.groupby("lang")["n"].max()
-    for row in seen.itertuples():
-        if row.n >= 0.01 * most[row.lang]:  # a stray foreign word doesn't add a script
-            scripts.setdefault(row.script, np.zeros(len(languages), dtype=bool))[column[row.lang]] = True
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)), scripts)
+    words[-1 - seen["bucket"], seen["lang"].map(column).astype(int)] = seen["n"]
+    # A few foreign words don't add a script to a language.
+    scripts = words >= np.maximum(0.01 * words.sum(axis=0), 1)
+    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32), scripts)
 
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -172,18 +204,16 @@ def identify(
 
     def start():
         width = len(model.languages)
-        words = WordCache(lambda w: model.word_scores(w.decode()).astype("<f4").tobytes(), limit=200_000)
 
         def label(text: bytes | None):
-            found = list(LETTERS.finditer(text.decode("utf-8", "replace"))) if text and width else []
-            if not found:
+            words = words_of(text) if text and width else None
+            if words is None or not len(words.starts):
                 return UNDETERMINED, 0.0, []
-            scores = np.frombuffer(words.join([m[0].encode() for m in found]), dtype="<f4").reshape(-1, width)
-            path = best_path(scores)
-            letters = np.bincount(path, weights=[m.end() - m.start() for m in found], minlength=width)
+            path = best_path(model.word_scores(words))
+            letters = np.bincount(path, weights=words.ends - words.starts, minlength=width)
             edges = [0, *(np.flatnonzero(np.diff(path)) + 1), len(path)]
             spans = [
-                (model.languages[path[a]], found[a].start(), found[b - 1].end())
+                (model.languages[path[a]], int(words.starts[a]), int(words.ends[b - 1]))
                 for a, b in zip(edges, edges[1:], strict=False)
             ]
             best = int(letters.argmax())
