@@ -66,7 +66,7 @@ SELL_ONLY_GRID = ((range(1, 13), range(15, 19)), (range(21, 35), range(37, 41)))
 # --------------------------------------------------------------------------
 
 
-def daily_price_maps(prices: DataFrame, params: CfdParams, first: int, last: int) -> DataFrame:
+def daily_price_maps(prices: DataFrame, params: CfdParams, first: int | None, last: int | None) -> DataFrame:
     """Per date with a resolved row at either node: period -> price maps of both."""
     nodes = prices.where(
         F.col("node").isin(params.asset_node, params.hedge_node)
@@ -171,8 +171,8 @@ def scenario_pairs(params: CfdParams) -> list[tuple[int, int, int, float, float]
     ]
 
 
-def ledger(prices: DataFrame, params: CfdParams, first: int, last: int | None = None) -> DataFrame:
-    """Daily ledger of one scenario for the years ``first`` .. ``last``."""
+def ledger(prices: DataFrame, params: CfdParams, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Daily ledger of one scenario for the years ``first`` .. ``last``; all without them."""
     last = first if last is None else last
     maps = daily_price_maps(prices, params, first, last)
     return phase_days(maps, scenario_pairs(params), params)
@@ -561,8 +561,12 @@ def node_spread_of(maps: DataFrame) -> DataFrame:
 
 
 def node_price_spread(
-    spark: SparkSession, data_dir: str, params: CfdParams = CfdParams(), years: list[int] = BACKTEST_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    params: CfdParams = CfdParams(),
+    first: int | None = None,
+    last: int | None = None,
 ) -> DataFrame:
-    """Daily basis between the battery node and the hedge node."""
-    maps = daily_price_maps(_prices(spark, data_dir), params, min(years), max(years))
+    """Daily basis between the battery node and the hedge node, over all years unless bounded."""
+    maps = daily_price_maps(_prices(spark, data_dir), params, first, last)
     return node_spread_of(maps)

@@ -58,13 +58,6 @@ def cluster_shapes(vectors: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     pipeline from the raw reads.
     """
     stored = cut_lineage(vectors)
-    # k-means needs at least k distinct shapes; with fewer, each gets a cluster.
-    distinct_shapes = stored.select("shape").distinct().count()
-    if distinct_shapes <= k:
-        ranks = stored.select("shape").distinct().withColumn(
-            "cluster", F.dense_rank().over(Window.orderBy("shape")) - 1
-        )
-        return stored.join(ranks, "shape")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(stored)
     return model.transform(stored)
 

@@ -4,7 +4,7 @@ Both are built from Spark aggregates so that every connection or phase is a
 group of one distributed job; no history is collected to the driver.
 
 * Daily energy: for each connection, the last week's median scaled by the
-  weekly shape of its last ``weeks`` weeks (each weekday's median relative to
+  weekly shape of its last ``weeks`` weeks, all by default (each weekday's median relative to
   those weeks' median), for each of the ``horizon`` days after its last
   reading; ``forecast_accuracy`` scores it on held-out days.
 * Contract value: per phase, monthly contract-for-difference value over the
@@ -24,18 +24,18 @@ from gridspan.plans.usage import daily_usage_of
 from gridspan.sources.raw import RawTables
 
 
-def weekday_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
+def weekday_forecast(daily: DataFrame, horizon: int = 28, weeks: int | None = None) -> DataFrame:
     """Forecast ``daily`` (icp, read_date, daily_kwh) ``horizon`` days past each series.
 
     The level is the median of the last seven days; the weekly shape is each
-    weekday's median over the last ``weeks`` weeks relative to those weeks'
+    weekday's median over the last ``weeks`` weeks (all by default) relative to those weeks'
     median.  Medians keep the rare metering spikes from moving the forecast.
     Forecast = level x shape of the target's weekday.
     """
     last = daily.groupBy("icp").agg(F.max("read_date").alias("last_date"))
-    recent = daily.join(last, "icp").where(
-        F.col("read_date") > F.date_sub("last_date", 7 * weeks)
-    )
+    recent = daily.join(last, "icp")
+    if weeks is not None:
+        recent = recent.where(F.col("read_date") > F.date_sub("last_date", 7 * weeks))
     by_weekday = recent.groupBy("icp", F.dayofweek("read_date").alias("dow")).agg(
         F.median("daily_kwh").alias("weekday_kwh")
     )
@@ -68,7 +68,7 @@ def weekday_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> Dat
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = 28, weeks: int = 8
+    spark: SparkSession, data_dir: str, horizon: int = 28, weeks: int | None = None
 ) -> DataFrame:
     """Daily energy forecast per connection for the days after its last reading."""
     readings = resolve_readings(RawTables(spark, data_dir).interval_reads).rows
@@ -125,12 +125,11 @@ def cfd_value_forecast(
     spark: SparkSession,
     data_dir: str,
     params: cfd.CfdParams = cfd.CfdParams(),
-    years: list[int] = cfd.BACKTEST_YEARS,
     months: int = 12,
 ) -> DataFrame:
-    """Monthly contract value per phase for the months after the back-test."""
+    """Monthly contract value per phase for the months after the last one with prices."""
     prices = cfd.resolved_prices(RawTables(spark, data_dir))
-    daily = cfd.ledger(prices, params, min(years), max(years))
+    daily = cfd.ledger(prices, params)
     monthly = daily.groupBy(
         F.col("phase").cast("int").alias("phase"),
         F.trunc("trading_date", "month").alias("month_start"),
@@ -141,7 +140,7 @@ def cfd_value_forecast(
     )
 
 
-def forecast_accuracy(daily: DataFrame, holdout: int = 28, weeks: int = 8) -> DataFrame:
+def forecast_accuracy(daily: DataFrame, holdout: int = 28, weeks: int | None = None) -> DataFrame:
     """Held-out accuracy per connection: forecast the last ``holdout`` days from the rest.
 
     Returns the mean absolute error of the weekday forecast, that of carrying

@@ -212,8 +212,9 @@ def grid_overview(
 ) -> DataFrame:
     """Per year and fuel: GWh, share, the year's total and its emissions; written."""
     t = RawTables(spark, data_dir)
-    gen = _long_gen(t, first, last)
-    yearly = generation_by_fuel(gen, "year")
+    gen = long_generation(t.generation_detail.where(in_years("trading_date", first, last)))
+    write_table(gen.quarantine, "grid_overview_quarantine")
+    yearly = generation_by_fuel(gen.rows, "year")
     # Emissions only for years that have carbon rows.
     carbon_years = (
         _long_carbon(t, first, last)
@@ -359,18 +360,21 @@ def materialise_grid_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
         _with_year(generation_by_fuel(gen, "day"), "trading_date"),
         "daily_generation_by_fuel",
         partition_by=("year",),
+        by_name=True,
     )
-    yearly_gen = write_table(generation_by_fuel(gen, "year"), "yearly_generation_by_fuel")
+    yearly_gen = write_table(generation_by_fuel(gen, "year"), "yearly_generation_by_fuel", by_name=True)
     write_table(
         _with_year(emission_rollup(carbon, gen, "day"), "trading_date"),
         "daily_emissions",
         partition_by=("year",),
+        by_name=True,
     )
-    write_table(emission_rollup(carbon, gen, "year"), "yearly_emissions")
+    write_table(emission_rollup(carbon, gen, "year"), "yearly_emissions", by_name=True)
     write_table(
         _with_year(daily_spot_average_of(prices), "trading_date"),
         "daily_spot_average",
         partition_by=("year",),
+        by_name=True,
     )
     yearly_emissions = emission_rollup(carbon, gen, "year")
     carbon_year = carbon.groupBy(F.year("trading_date").alias("year")).agg(

@@ -306,6 +306,7 @@ def tariff_rates(sheet: DataFrame) -> Ingested:
 
 def ingest_tariff_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     result = tariff_rates(RawTables(spark, data_dir).tariff_sheet)
+    write_table(result.quarantine, "tariff_quarantine")
     return write_table(result.rows, "tariff_rates")
 
 
@@ -320,7 +321,7 @@ DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def _report_field(fields, header, name: str):
     idx = F.array_position(header, F.lit(name))
-    return F.when(idx > 0, F.trim(F.element_at(fields, idx.cast("int"))))
+    return F.when(idx > 0, F.trim(F.try_element_at(fields, idx.cast("int"))))
 
 
 def _temperature(text):
@@ -362,17 +363,22 @@ def report_data_lines(lines: DataFrame) -> Ingested:
     station_txt = _report_field(fields, F.col("header"), "Station")
     date_txt = _report_field(fields, F.col("header"), "Date(NZST)")
     obs_date = parse_short_date(date_txt)
+    # A line cut short before its last needed field can't be trusted.
+    needed = ("Station", "Date(NZST)", "Tmax(C)", "Tmin(C)")
+    last_needed = F.greatest(*(F.array_position("header", F.lit(name)) for name in needed))
     parsed = joined.select(
         "file_name",
         "line_no",
         "line",
+        F.coalesce(F.size(fields) >= last_needed, F.lit(False)).alias("complete"),
         F.when(station_txt.rlike(r"^[0-9]+$"), station_txt.cast("int")).alias("station"),
         obs_date.alias("obs_date"),
         _temperature(_report_field(fields, F.col("header"), "Tmax(C)")).alias("tmax_c"),
         _temperature(_report_field(fields, F.col("header"), "Tmin(C)")).alias("tmin_c"),
     )
     ok = (
-        F.col("station").isNotNull()
+        F.col("complete")
+        & F.col("station").isNotNull()
         & F.col("obs_date").isNotNull()
         & ~F.coalesce(F.isnan("tmax_c"), F.lit(False))
         & ~F.coalesce(F.isnan("tmin_c"), F.lit(False))

@@ -467,7 +467,7 @@ def self_consumption_of(intervals: DataFrame) -> DataFrame:
 
 
 def solar_self_consumption(
-    spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENARIOS, year: int = 2022
+    spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENARIOS, year: int | None = None
 ) -> DataFrame:
     """Share of each scenario's generation used on site, and of load it meets."""
     s = SolarInputs(RawTables(spark, data_dir), *_year(year))

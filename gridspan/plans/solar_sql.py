@@ -198,7 +198,6 @@ s AS (
          sum(least(greatest(load_kwh, 0.0), generation_kwh)) AS self_used_kwh
   FROM intervals
   WHERE load_kwh IS NOT NULL AND generation_kwh IS NOT NULL
-    AND trading_date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
   GROUP BY ALL)
 SELECT *, CASE WHEN generation_kwh <> 0 THEN self_used_kwh / generation_kwh END AS self_consumption_share,
           CASE WHEN load_kwh <> 0 THEN self_used_kwh / load_kwh END AS self_sufficiency_share

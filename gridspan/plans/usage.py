@@ -8,14 +8,16 @@ whole in one task.  Quantiles are exact; each group holds one value per day.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspan.functions import day_name, is_weekend, round_half_even, season
+from gridspan.functions.periods import period_label
 from gridspan.operators.lowess import lowess
-from gridspan.operators.timeseries import iqr_filter, trailing_year
+from gridspan.operators.timeseries import day_slice, iqr_filter, trailing_year
 from gridspan.plans.ingest import (
     daily_weather,
     latest_edits,
@@ -385,6 +387,26 @@ def day_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_totals(_readings(RawTables(spark, data_dir)))
 
 
+def household_day_detail(spark: SparkSession, data_dir: str, day: dt.date | str = "latest") -> DataFrame:
+    """One day of each connection by half-hour, with the day's total, largest and smallest energy.
+
+    ``day`` is a date or ``'latest'``, each connection's own last day with
+    readings.  Half-hours without a reading give no row.
+    """
+    chosen = day_slice(_readings(RawTables(spark, data_dir)), day, ["icp"], "read_date")
+    whole_day = Window.partitionBy("icp", "read_date")
+    return chosen.select(
+        "icp",
+        "read_date",
+        "period",
+        period_label("period").alias("period_label"),
+        "kwh",
+        F.coalesce(F.sum("kwh").over(whole_day), F.lit(0.0)).alias("day_total_kwh"),
+        F.max("kwh").over(whole_day).alias("day_max_kwh"),
+        F.min("kwh").over(whole_day).alias("day_min_kwh"),
+    )
+
+
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection: first and last date, smallest positive and largest kWh."""
     r = _readings(RawTables(spark, data_dir))

@@ -54,14 +54,23 @@ def write_table(
     name: str,
     partition_by: tuple[str, ...] | list[str] = (),
     mode: str = "overwrite",
+    by_name: bool = False,
 ) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name`` and return a reader of it.
+    """Write ``df`` as a version of the Parquet table ``name`` and return a reader of it.
 
-    Re-running replaces the table.  Reading the written files back cuts the
-    lineage, so later steps start from stored data rather than recomputing.
+    A job run again with the same inputs and options replaces its version; other
+    options get their own, so earlier results stay readable.  With ``by_name``
+    there is one version, which other programs find under the table's name.
+    Reading the written files back cuts the lineage, so later steps start from
+    stored data rather than recomputing.
     """
     spark = df.sparkSession
     path = table_path(spark, name)
+    if not by_name:
+        path += f"/{df.semanticHash() & 0xFFFFFFFF:08x}"
+    if partition_by:
+        # One partition's rows come together; large ones are split again.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def with_month(df: DataFrame, date_col: str) -> DataFrame:
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -70,8 +72,10 @@ def merge_latest(
         latest_per_key(batch, keys, order, [v for v in values if v not in keys]), date_col
     ).select(*columns, *MONTH_PARTITION)
     if _exists(spark, store_path):
-        months = incoming.select(*MONTH_PARTITION).distinct()
-        stored = spark.read.parquet(store_path).join(months, list(MONTH_PARTITION), "left_semi")
+        # The few months of a batch as literals, so that only their partitions are read.
+        months = incoming.select(*MONTH_PARTITION).distinct().collect()
+        touched = [(F.col("year") == m["year"]) & (F.col("month") == m["month"]) for m in months]
+        stored = spark.read.parquet(store_path).where(reduce(Column.__or__, touched, F.lit(False)))
         combined = stored.select(*columns, *MONTH_PARTITION).unionByName(incoming)
         merged = with_month(
             latest_per_key(
@@ -93,12 +97,16 @@ class Staging:
     batch id and written with a completion marker.  ``clear`` removes only the
     folders this object created, and is called once the batch has finished;
     after a failure the copies stay so the replay can recover from them.
+
+    ``progress`` is the stream checkpoint or log that numbers the batches.  The
+    copies are kept inside it, so a new checkpoint, whose numbers begin again,
+    never meets copies of another one's batches.
     """
 
-    def __init__(self, spark: SparkSession, store_path: str):
+    def __init__(self, spark: SparkSession, store_path: str, progress: str | None = None):
         self.spark = spark
         digest = hashlib.sha1(store_path.encode()).hexdigest()[:16]
-        self.root = f"{checkpoint_root(spark)}/staging/{digest}"
+        self.root = f"{progress or checkpoint_root(spark) + '/staging'}/_staged-{digest}"
         self.paths: list[str] = []
 
     def _fs(self, path: str):
