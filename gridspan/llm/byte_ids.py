@@ -2,26 +2,15 @@
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
 
 import tiktoken
 
-from gridspan.llm.texts import WordCache
 from gridspan.llm.vocabulary import SPLIT_PATTERN, added_tokens, byte_tokens
 
 
-class _SpacesMatter(Exception):
-    """A word starts or ends in white space, so it can't be encoded by itself."""
-
-
 class ByteIds:
-    """Encodes texts as little-endian unsigned 32-bit ids, word by word with a cache.
-
-    A text is split at single spaces; the split pattern never joins characters
-    across a lone space, so each " word" has the same ids alone as in its text.
-    Texts with runs of white space are encoded whole.
-    """
+    """Encodes texts as little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str):
         self.encoding = tiktoken.Encoding(
@@ -30,37 +19,20 @@ class ByteIds:
             mergeable_ranks=byte_tokens(path),
             special_tokens=added_tokens(path),
         )
-        self.special = [t.encode() for t in added_tokens(path)]
-        self.later = WordCache(self._word, limit=1_200_000)
-
-    def _ids(self, text: bytes) -> bytes:
-        string = text.decode("utf-8", "replace")
-        if any(t in text for t in self.special):
-            ids = self.encoding.encode(string, allowed_special="all")
-        else:
-            ids = self.encoding.encode_ordinary(string)
-        return array("I", ids).tobytes()
-
-    def _word(self, word: bytes) -> bytes:
-        string = word.decode("utf-8", "replace")
-        if not string or string[0].isspace() or string[-1].isspace():
-            raise _SpacesMatter
-        return self._ids(b" " + word)
+        self.added = [t.encode() for t in added_tokens(path)]
 
     def encode(self, text: bytes | None) -> bytes:
-        """Ids of a text; null counts as empty."""
+        """Ids of a text, added tokens in it included; null counts as empty."""
         if not text:
             return b""
-        first, *rest = text.split(b" ")
-        try:
-            if rest and (not first or first.decode("utf-8", "replace")[-1].isspace()):
-                raise _SpacesMatter
-            return self._ids(first) + self.later.join(rest)
-        except _SpacesMatter:
-            return self._ids(text)
+        added = {t.decode() for t in self.added if t in text}
+        ids = self.encoding.encode_to_numpy(
+            text.decode("utf-8", "replace"), allowed_special=added, disallowed_special=()
+        )
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)
 def byte_ids(path: str) -> ByteIds:
-    """One encoder per worker process, so its cache serves all tasks there."""
+    """One encoder per worker process."""
     return ByteIds(path)
