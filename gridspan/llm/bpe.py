@@ -19,14 +19,14 @@ from pyspark.sql.types import BinaryType, StructField
 from tokenizers import Tokenizer
 
 from gridspan.llm.texts import WordCache, annotate
-from gridspan.llm.vocabulary import added_tokens, tokenizer_json, tokenizer_path
+from gridspan.llm.vocabulary import added_tokens, byte_letters, tokenizer_json, tokenizer_path
 
 VOCABULARY = "word_bpe_49k.json"
 #: Stands for the end of a word in tokens; no vocabulary letter is a control character.
 WORD_END = "\0"
 NEVER = 1 << 60
-#: A word of plain letters and the ASCII punctuation behind it.
-SIMPLE_WORD = re.compile(rb"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
+#: A word of Latin letters up to U+00FF and the ASCII punctuation behind it.
+SIMPLE_WORD = re.compile(rb"((?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])*)([!-/:-@\[-`{-~]*)")
 
 
 class PrefixEncoder:
@@ -57,6 +57,8 @@ class PrefixEncoder:
             if i not in unmade:
                 self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
+        # Few pairs of tokens make up most borders.
+        self.fits = lru_cache(maxsize=1 << 19)(self.may_follow)
 
     def may_follow(self, first: int, second: int, before: int = NEVER) -> bool:
         """Whether no merge earlier than ``before`` crosses the border between two tokens.
@@ -84,7 +86,7 @@ class PrefixEncoder:
         last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
         for end, (length, token) in self.automaton.iter(text):
             start = end + 1 - length
-            if last[end + 1] is None and (not start or (last[start] and self.may_follow(last[start][1], token))):
+            if last[end + 1] is None and (not start or (last[start] and self.fits(last[start][1], token))):
                 last[end + 1] = (start, token)
         ids, at = [], len(text)
         while at:
@@ -111,10 +113,18 @@ class TextCodec:
     def _word_ids(self, word: bytes) -> bytes:
         return array("I", self.encoder.encode(word.decode())).tobytes()
 
+    @staticmethod
+    def _lower(word: bytes) -> bytes:
+        """A word of Latin letters in lower case and in the vocabulary's letters."""
+        if word.isascii():
+            return word.lower()
+        return word.decode().lower().encode().decode("latin-1").translate(byte_letters()).encode()
+
     def _cell_ids(self, cell: bytes) -> bytes:
         """Ids of the text between two white spaces."""
         if simple := SIMPLE_WORD.fullmatch(cell):
-            return self.words.join([w for w in (simple[1].lower(), simple[2]) if w])
+            letters, marks = simple.groups()
+            return (self.words[self._lower(letters)] if letters else b"") + (self.words[marks] if marks else b"")
         out = []
         for part in self.added_pattern.split(cell.decode("utf-8", "replace")):
             if part in self.added:
