@@ -210,14 +210,12 @@ def iqr_filter(df: DataFrame, keys: Sequence[str], value: str, lo: float = 0.25,
                ) -> DataFrame:
     """Rows whose value lies within their group's quantiles, bounds inclusive.
 
-    Quantiles come from one aggregate per group and are joined back, so no
-    window holds a group's rows.
+    Apply it to daily rows: a group's window then holds at most its days, and
+    the input is read once.
     """
-    bounds = df.groupBy(*keys).agg(
-        F.percentile(value, F.array(F.lit(lo), F.lit(hi))).alias("_q")
-    )
+    bounds = F.percentile(value, F.array(F.lit(lo), F.lit(hi))).over(Window.partitionBy(*keys))
     return (
-        df.join(bounds, list(keys))
+        df.withColumn("_q", bounds)
         .where(F.col(value).between(F.col("_q")[0], F.col("_q")[1]))
         .drop("_q")
     )

@@ -68,29 +68,27 @@ def parse_interval_reads(raw: DataFrame) -> Ingested:
 
 
 def reading_winners(parsed: DataFrame) -> DataFrame:
-    """One row per reading key: the latest load, actual before estimate, larger kWh.
+    """kWh of each reading key: the latest load, actual before estimate, larger kWh.
 
-    The winner is an aggregate, so copies and revisions of a key are combined
-    map-side before the shuffle, however many of them arrive.
+    Load time and read type become one number, so both steps aggregate by hash
+    without sorting.  The first combines copies map-side, however many of them
+    arrive; then the rows are clustered by (icp, read_date), which serves the
+    second step, the sum over meters and daily totals.
     """
-    return latest_per_key(
-        parsed,
-        READING_KEY,
-        order=[F.col("loaded_at"), (F.col("read_type") == "A")],
-        values=["kwh", "read_type", "loaded_at"],
-    )
+    kind = F.when(F.col("read_type") == "A", 2).when(F.col("read_type").isNotNull(), 1).otherwise(0)
+    never = F.lit(-(1 << 62))
+    order = F.coalesce(F.unix_micros("loaded_at") * 3, never) + kind
+    largest = parsed.groupBy(*READING_KEY, order.alias("_order")).agg(F.max("kwh").alias("kwh"))
+    clustered = largest.repartition("icp", "read_date")
+    return clustered.groupBy(*READING_KEY).agg(F.max_by("kwh", "_order").alias("kwh"))
 
 
 def sum_over_meters(winners: DataFrame) -> DataFrame:
     """Connection kWh per date and period: sum over meters and registers.
 
-    Null when every winning value is null.  The winners are clustered by
-    (icp, read_date) first, so this sum and the daily totals that follow run
-    without another shuffle; a connection with many meters still spreads over
-    its dates.
+    Null when every winning value is null.
     """
-    clustered = winners.repartition("icp", "read_date")
-    return clustered.groupBy("icp", "read_date", "period").agg(F.sum("kwh").alias("kwh"))
+    return winners.groupBy("icp", "read_date", "period").agg(F.sum("kwh").alias("kwh"))
 
 
 def resolve_readings(raw: DataFrame) -> Ingested:

@@ -77,19 +77,22 @@ def daily_usage_of(readings: DataFrame) -> DataFrame:
     )
 
 
-def ordinary_days(daily: DataFrame, params: PatternParams = PatternParams()) -> DataFrame:
-    """Days whose total lies within the connection-season's quartile bounds."""
-    with_season = daily.withColumn("season", season("read_date"))
-    kept = iqr_filter(with_season, ["icp", "season"], "daily_kwh", params.day_lo_q, params.day_hi_q)
-    return kept.select("icp", "read_date", "season", "is_weekend")
-
-
 def typical_days_of(readings: DataFrame, params: PatternParams = PatternParams()) -> DataFrame:
-    """Readings (all periods) of each connection's ordinary days."""
-    days = ordinary_days(daily_usage_of(readings), params)
-    return readings.join(days, ["icp", "read_date"]).select(
-        "icp", "season", "is_weekend", "read_date", "period", "kwh"
+    """Readings (all periods) of each connection's ordinary days.
+
+    Ordinary days of the trailing year have a total within the connection-season's
+    quartile bounds.  Each day travels as one row with its at most 50 readings, so
+    the readings are resolved once and stay clustered by connection.
+    """
+    days = readings.groupBy("icp", "read_date").agg(
+        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("daily_kwh"),
+        F.collect_list(F.struct("period", "kwh")).alias("readings"),
+    )
+    recent = trailing_year(days, ["icp"], "read_date").withColumns(
+        {"season": season("read_date"), "is_weekend": is_weekend("read_date")}
     )
+    ordinary = iqr_filter(recent, ["icp", "season"], "daily_kwh", params.day_lo_q, params.day_hi_q)
+    return ordinary.select("icp", "season", "is_weekend", "read_date", F.inline("readings"))
 
 
 def load_pattern_of(typical: DataFrame, params: PatternParams = PatternParams()) -> DataFrame:
@@ -348,24 +351,20 @@ def cheapest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("_missing") == 0)
         .select("icp", "plan_id", "annual_pattern_cost")
     )
-    best = costs.groupBy("icp").agg(
-        F.min(F.struct("annual_pattern_cost", "plan_id")).alias("_best")
+    # A connection's costs, one per plan, stay on one row, so its own plan's is found without another pass.
+    by_plan = costs.groupBy("icp").agg(
+        F.min(F.struct("annual_pattern_cost", "plan_id")).alias("_best"),
+        F.map_from_entries(F.collect_list(F.struct("plan_id", "annual_pattern_cost"))).alias("_costs"),
     )
     own = t.icp_registry.select("icp", F.col("plan_id").alias("own_plan_id"))
-    own_cost = costs.select(
-        "icp", F.col("plan_id").alias("own_plan_id"), F.col("annual_pattern_cost").alias("own_cost")
-    )
-    return (
-        best.join(own, "icp", "left")
-        .join(own_cost, ["icp", "own_plan_id"], "left")
-        .select(
-            "icp",
-            F.col("_best.plan_id").alias("best_plan_id"),
-            F.col("_best.annual_pattern_cost").alias("best_cost"),
-            "own_plan_id",
-            "own_cost",
-            (F.col("own_cost") - F.col("_best.annual_pattern_cost")).alias("saving"),
-        )
+    own_cost = F.try_element_at("_costs", F.col("own_plan_id"))
+    return by_plan.join(own, "icp", "left").select(
+        "icp",
+        F.col("_best.plan_id").alias("best_plan_id"),
+        F.col("_best.annual_pattern_cost").alias("best_cost"),
+        "own_plan_id",
+        own_cost.alias("own_cost"),
+        (own_cost - F.col("_best.annual_pattern_cost")).alias("saving"),
     )
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import io
 import re
 
-from gridspan.plans import cfd, grid, ingest, solar, usage
+from gridspan.plans import cfd, grid, ingest, quality, solar, usage
 from gridspan.sources.raw import RawTables
 
 
@@ -25,13 +25,20 @@ def test_jobs_stay_in_the_jvm(spark, small_dir):
 
 
 def test_reading_resolution_combines_then_clusters(spark, small_dir):
-    """Winners are combined map-side, then one clustering by (icp, read_date)
-    serves the per-period sum and the daily totals."""
+    """Copies are combined map-side, then one clustering by (icp, read_date)
+    serves the winners, the per-period sum and the daily totals, without a sort."""
     readings = ingest.resolve_readings(RawTables(spark, small_dir).interval_reads).rows
     plan = _plan(usage.day_totals(readings))
     exchanges = re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)
     assert len(exchanges) == 2
-    assert "hashpartitioning(icp#" in plan and plan.count("SortAggregate") >= 2
+    assert "hashpartitioning(icp#" in plan and "SortAggregate" not in plan
+
+
+def test_patterns_and_quality_scan_the_reads_once(spark, small_dir):
+    for job in (usage.load_pattern, usage.cheapest_plan, quality.interval_read_quality):
+        plan = _plan(job(spark, small_dir))
+        scans = re.findall(r"^Location: .*interval_reads", plan, flags=re.MULTILINE)
+        assert len(scans) == 1, job.__name__
 
 
 def test_year_filter_reaches_the_scan(spark, small_dir):
