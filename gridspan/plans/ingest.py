@@ -16,6 +16,7 @@ as a quarantine table with a reason, and the jobs write it beside the result.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -281,15 +282,20 @@ def tariff_plans(sheet: DataFrame) -> list[str]:
     return [c for c in sheet.columns if c not in ("is_we", "trading_period")]
 
 
-def tariff_rates(sheet: DataFrame) -> Ingested:
-    """Wide plan sheet to ``(plan_id, is_weekend, period, rate_kwh)``; rates as given."""
+def tariff_rates(sheet: DataFrame, scale: Mapping[str, float] | None = None) -> Ingested:
+    """Wide plan sheet to ``(plan_id, is_weekend, period, rate_kwh)``.
+
+    Rates are taken as given, except that ``scale`` names factors by plan, such as
+    0.01 for a plan quoted in cents.
+    """
+    scale = scale or {}
     flag = F.upper(F.trim("is_we"))
     prepared = sheet.select(
         F.when(flag == "TRUE", True).when(flag == "FALSE", False).alias("is_weekend"),
         parse_period("trading_period").alias("period"),
         "is_we",
         "trading_period",
-        *[F.col(p).cast("double").alias(p) for p in tariff_plans(sheet)],
+        *[(F.col(p).cast("double") * scale.get(p, 1.0)).alias(p) for p in tariff_plans(sheet)],
     )
     good, bad = split_valid(
         prepared,

@@ -93,6 +93,12 @@ def test_price_resolution(spark):
     assert got == {("N", 1): (11.0, True), ("N", 2): (None, True), ("N", 3): (31.0, False), ("n", 3): (1.0, True)}
 
 
+def test_tariff_rates_can_be_scaled_by_plan(spark):
+    sheet = spark.createDataFrame([("TRUE", "0:00", 20.0, 0.3)], "is_we string, trading_period string, a double, b double")
+    rates = {r["plan_id"]: r["rate_kwh"] for r in ingest.tariff_rates(sheet, {"a": 0.01}).rows.collect()}
+    assert rates == {"a": 0.2, "b": 0.3}
+
+
 def test_tariff_sheet_to_rates(spark):
     sheet = spark.createDataFrame(
         [(" true ", "0:00", 0.2, 25.0), ("FALSE", "23:30", None, 26.0)],
