@@ -4,12 +4,13 @@ A tokenizer made on ordinary writing cuts it into few, varied pieces.  Text that
 needs many pieces per character, falls back to single bytes or repeats the same
 pieces is unlike that writing.  What is ordinary differs between languages, so
 each language, or script where no language is given, gets its own bands from the
-middle half of its documents.
+middle half of its distinct texts.  Junk widens that middle half once it is a
+quarter of a group, so every band also has a fixed greatest width.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import sentencepiece
@@ -27,13 +28,17 @@ VOCABULARY = "piece_bpe_32k.model"
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: Measure -> how far a text may stray to its bad side (-1 low, 1 high) from the group's median:
-#: in widths of the middle half, and at least.
+#: in widths of the middle half, at least, and at most.
 BANDS = {
-    "chars_per_piece": (-1, 4.0, 0.25),
-    "byte_share": (1, 5.0, 0.05),
-    "mark_share": (1, 4.0, 0.05),
-    "entropy_gap": (1, 2.5, 0.5),
+    "chars_per_piece": (-1, 4.0, 0.25, 1 / 3),
+    "byte_share": (1, 5.0, 0.05, 0.15),
+    "mark_share": (1, 4.0, 0.05, 0.15),
+    "entropy_gap": (1, 2.5, 0.5, 2.0),
 }
+#: Measures that depend on how well the tokenizer knows a language, so other languages tell nothing about them.
+OF_LANGUAGE = ("chars_per_piece", "byte_share")
+#: A group with fewer distinct texts is judged by the next larger one.
+LEAST_TEXTS = 30
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -61,7 +66,7 @@ def measure(
     mark_share (pieces without letter or digit), entropy_gap (bits by which the
     entropy of the pieces falls short of that of as many different pieces) and
     the script of the first letter.  A null or empty text has
-    counts of 0 and null measures.
+    counts of 0 and null measures.  ``text_hash`` is the same for equal texts.
     """
     path = tokenizer or tokenizer_path(VOCABULARY)
 
@@ -90,7 +95,9 @@ def measure(
     fields = [StructField(c, LongType()) for c in COUNTS]
     fields += [StructField(c, DoubleType()) for c in BANDS]
     fields.append(StructField("script", StringType()))
-    return annotate(docs, start, fields, text=text, keep=keep)
+    kept = [c for c in (docs.columns if keep is None else keep) if c != "text_hash"]
+    hashed = docs.withColumn("text_hash", F.xxhash64(text))
+    return annotate(hashed, start, fields, text=text, keep=[*kept, "text_hash"])
 
 
 def base_failed() -> Column:
@@ -100,30 +107,60 @@ def base_failed() -> Column:
     )
 
 
+def _middles(ordinary: DataFrame, level: str, *by: str) -> DataFrame:
+    """Number of texts, median length and quartiles of all measures per group, in one column named ``level``."""
+    quartiles = (F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in BANDS)
+    found = ordinary.groupBy(*by).agg(
+        F.count("*").alias("texts"), F.percentile_approx("_length", 0.5).alias("length"), *quartiles
+    )
+    return F.broadcast(found.select(*by, F.struct("texts", "length", *BANDS).alias(level)))
+
+
+def _inside(measure: str) -> Column:
+    """Whether a measure lies within the band of the smallest group that has enough texts."""
+    side, widths, least, most = BANDS[measure]
+    enough = F.lit(True) if measure in OF_LANGUAGE else F.col("_in_language.texts") >= LEAST_TEXTS
+    group = F.when(F.col("_alike.texts") >= LEAST_TEXTS, F.col("_alike")).otherwise(
+        F.when(enough, F.col("_in_language")).otherwise(F.col("_in_script"))
+    )
+    low, middle, high = (group[measure][i] for i in range(3))
+    away = side * (F.col(measure) - middle)
+    if measure == "entropy_gap":
+        # Twice the length adds one bit at most.
+        away -= F.greatest(F.col("_length") - group["length"], F.lit(0))
+    limit = most * middle if measure == "chars_per_piece" else F.lit(most)
+    return away <= F.least(F.greatest(widths * (high - low), F.lit(least)), limit)
+
+
 def judge(measured: DataFrame, lang: str = "lang") -> DataFrame:
     """Add base_failed and kept to measured documents.
 
     A document is kept unless the base rules fail or a measure lies outside its
     group's band.  Groups are languages; documents without one are grouped by
-    script.  The entropy gap grows with the length of a text, so it is compared
-    among texts of like length.
+    script.  The entropy gap grows with the length of a text, so texts are
+    compared among those of like length, or with their whole language if these
+    are few.  Marks and entropy of a rare language are compared with its script.
+
+    A band reaches as far from the median as ``BANDS`` says, at most 0.15 for
+    shares, 2 bits for the entropy gap and a third of the median for characters
+    per piece, which differ most between languages and scripts.  Copies of a text
+    count once.
     """
     length = F.floor(F.log2(F.greatest(F.col("n_words"), F.lit(1)))).cast("int")
-    group = F.coalesce(F.col(lang), F.concat(F.lit("script "), F.col("script")), F.lit("none"))
-    grouped = measured.withColumns({"base_failed": base_failed(), "_group": group, "_length": length})
-    middle = (
-        grouped.where(~F.col("base_failed"))
-        .groupBy("_group", "_length")
-        .agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in BANDS))
+    script = F.coalesce(F.col("script"), F.lit("none"))
+    group = F.coalesce(F.col(lang), F.concat(F.lit("script "), script))
+    grouped = measured.withColumns(
+        {"base_failed": base_failed(), "_script": script, "_group": group, "_length": length}
+    )
+    levels = {"_alike": ("_group", "_length"), "_in_language": ("_group",), "_in_script": ("_script",)}
+    ordinary = (
+        grouped.where(~F.col("base_failed")).select("_script", "_group", "_length", "text_hash", *BANDS).distinct()
     )
-    inside = F.lit(True)
-    for c, (side, widths, least) in BANDS.items():
-        low, mid, high = (F.col(f"_{c}")[i] for i in range(3))
-        inside &= side * (F.col(c) - mid) <= F.greatest(widths * (high - low), F.lit(least))
-    return (
-        grouped.join(F.broadcast(middle), ["_group", "_length"], "left")
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-        .select(*measured.columns, "base_failed", "kept")
+    for level, by in levels.items():
+        grouped = grouped.join(_middles(ordinary, level, *by), list(by), "left")
+    inside = reduce(Column.__and__, map(_inside, BANDS))
+    return grouped.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True))).select(
+        *measured.columns, "base_failed", "kept"
     )
 
 

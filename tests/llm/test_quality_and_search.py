@@ -111,3 +111,42 @@ def test_neighbours_against_brute_force(spark):
     assert len(found) == 60
     assert hits >= 54
     assert nearest.nearest(table.limit(0), table).collect() == []
+
+
+def measured_texts(spark, good, junk, junk_copies=1, lang="en", n_words=200):
+    """Made-up measures of ordinary texts, and of junk that the tokenizer cuts into short pieces and marks."""
+    draw = random.Random(4)
+    rows = []
+    for i in range(good + junk):
+        bad = i >= good
+        row = (
+            lang,
+            "latin",
+            i,
+            n_words,
+            0,
+            draw.gauss(1.6 if bad else 4.2, 0.1),
+            0.0,
+            draw.gauss(0.4 if bad else 0.06, 0.01),
+            draw.gauss(3.0, 0.1),
+        )
+        rows += [(bad, *row)] * (junk_copies if bad else 1)
+    names = "junk boolean, lang string, script string, text_hash long, n_words long, n_repeat_words long"
+    return spark.createDataFrame(rows, f"{names}, {', '.join(f'{c} double' for c in fertility.BANDS)}")
+
+
+def kept_shares(measured):
+    rows = fertility.judge(measured).groupBy("junk").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    return {r.junk: r.kept for r in rows}
+
+
+def test_much_junk_does_not_widen_the_band(spark):
+    assert kept_shares(measured_texts(spark, good=200, junk=100)) == {False: 1.0, True: 0.0}
+    assert kept_shares(measured_texts(spark, good=200, junk=1, junk_copies=900)) == {False: 1.0, True: 0.0}
+
+
+def test_few_texts_are_judged_by_larger_groups(spark):
+    common = measured_texts(spark, good=200, junk=0)
+    long = measured_texts(spark, good=0, junk=1, n_words=50_000)
+    rare = measured_texts(spark, good=0, junk=1, lang="fy")
+    assert kept_shares(common.union(long).union(rare)) == {False: 1.0, True: 0.0}
