@@ -36,7 +36,7 @@ PLAIN_WORDS = (0.7, 0.9)
 #: Texts with fewer words are too short for shares to tell anything.
 LEAST_WORDS = 5
 FEATURES = 512
-#: About as many texts are used to fit the scorer, picked by a hash of their id.
+#: So many texts are used to fit the scorer, picked by a hash of their id.
 FIT_ROWS = 10_000
 REJECT_ABOVE = 0.5
 
@@ -152,12 +152,27 @@ class QualityModel:
     weights: np.ndarray
 
 
-def train(docs: DataFrame, text: str = "text", fit_rows: int = FIT_ROWS) -> QualityModel:
+def fitting_order(docs: DataFrame, text: str, doc_id: str, fit_rows: int) -> DataFrame:
+    """Texts with ``fit_order``, a hash by which to pick ``fit_rows`` of them, null where it is surely too high.
+
+    The hash covers id and text, so neither copies of a text nor rows without an
+    id are picked together.  Texts without a word are never picked.
+    """
+    has_word = F.coalesce(F.col(text).rlike(r"\S"), F.lit(False))
+    # A few more than needed, as the hashes don't spread evenly.
+    share = (fit_rows + 5 * fit_rows**0.5) / max(docs.where(has_word).count(), 1)
+    order = F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 40))
+    low = order < int(min(1.0, share) * (1 << 40))
+    return docs.select(text, F.when(has_word & low, order).alias("fit_order"))
+
+
+def train(docs: DataFrame, text: str = "text", fit_rows: int = FIT_ROWS, doc_id: str = "doc_id") -> QualityModel:
     """Learn the scorer from the texts alone.
 
     All texts are voted on, and the labellers' accuracies follow from the counts
-    of vote combinations.  The scorer is fitted on about ``fit_rows`` texts,
-    picked by a hash of the text.  Without any text everything scores as good.
+    of vote combinations.  The scorer is fitted on ``fit_rows`` texts that have
+    words, or on all if there are fewer: those whose ``doc_id`` has the lowest
+    hashes.  Without any such text everything scores as good.
     """
 
     def start():
@@ -171,12 +186,12 @@ def train(docs: DataFrame, text: str = "text", fit_rows: int = FIT_ROWS) -> Qual
         return compute
 
     named = [StructField("votes", ArrayType(ByteType())), StructField("features", BinaryType())]
-    total = docs.count()
-    picked = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(min(1.0, fit_rows / max(total, 1)) * (1 << 30))
-    voted = annotate(docs.select(text, picked.alias("picked")), start, named, text=text, keep=["picked"])
-    voted = cut_lineage(voted.select("votes", F.when(F.col("picked"), F.col("features")).alias("features")))
+    ordered = fitting_order(docs, text, doc_id, fit_rows)
+    voted = annotate(ordered, start, named, text=text, keep=["fit_order"])
+    picked = F.when(F.col("fit_order").isNotNull(), F.col("features"))
+    voted = cut_lineage(voted.select("votes", "fit_order", picked.alias("features")))
     combinations = voted.groupBy("votes").count().toPandas()
-    sample = voted.where(F.col("features").isNotNull()).limit(2 * fit_rows).toPandas()
+    sample = voted.where(F.col("fit_order").isNotNull()).orderBy("fit_order").limit(fit_rows).toPandas()
     if sample.empty:
         return QualityModel(np.append(np.zeros(FEATURES), -10.0))
     votes = np.array(combinations["votes"].tolist())

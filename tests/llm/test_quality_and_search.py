@@ -21,6 +21,15 @@ def test_classifier_agrees_with_labels_it_never_saw(spark, data_root):
     assert np.mean(bad) <= 0.2
 
 
+def test_texts_to_fit_on_are_not_crowded_out(spark):
+    texts = [None] * 3000 + [" "] * 3000 + ["the same text"] * 1000 + [f"text {i}" for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    picked = [r.text for r in weak_labels.fitting_order(docs, "text", "doc_id", 200).where("fit_order >= 0").collect()]
+    assert 200 <= len(picked) <= 350
+    assert len(set(picked)) >= 100
+    assert not {None, " "} & set(picked)
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs, _ = labelled(spark, data_root)
     found = language_id.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
