@@ -9,6 +9,7 @@ labellers are silent or split.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,11 +47,24 @@ _KINDS = bytes.maketrans(
     bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x30, 0x3A)) + bytes(range(0x80, 0x100)),
     b"A" * 26 + b"a" * 26 + b"0" * 10 + b"a" * 128,
 )
+_RUN = re.compile(rb"(.)\1+", re.DOTALL)
+#: First bytes of letters of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(rb"\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9]")
+#: Such letters with the marks that close them, or what stands between them.
+_PARTS = re.compile(rb"[\x80-\xff]+[!-/:-@\[-`{-~]*|[\x00-\x7f]+")
+_WIDE_MARKS = str.maketrans("，、。！？：；", ",,.!?:;")
 
 
 def word_shape(kinds: bytes) -> bytes:
     """Kinds of a word's characters with runs of one kind cut to one."""
-    return bytes(b for i, b in enumerate(kinds) if not i or b != kinds[i - 1])
+    return _RUN.sub(rb"\1", kinds)
+
+
+def word_parts(word: bytes) -> list[bytes]:
+    """The word itself, or the parts of a run in a script that puts no spaces between words."""
+    if not _UNSPACED.search(word):
+        return [word]
+    return _PARTS.findall(word.decode("utf-8", "replace").translate(_WIDE_MARKS).encode()) or [word]
 
 
 def _bucket(feature: bytes) -> int:
@@ -66,7 +80,9 @@ class TextFeatures:
 
     def __init__(self):
         self.kinds = WordCache(self._describe)
-        self.words = WordCache(lambda word: self.kinds[word[:64].translate(_KINDS)], limit=300_000)
+        self.words = WordCache(
+            lambda word: self.kinds.join([part.translate(_KINDS) for part in word_parts(word)]), limit=300_000
+        )
 
     @staticmethod
     def _describe(kinds: bytes) -> bytes:
@@ -98,7 +114,7 @@ class TextFeatures:
             "same_word_again": sum(map(bytes.__eq__, words, words[1:])) / len(words),
             "plain_words": plain * (1 - repeated / len(words)),
         }
-        features += np.bincount(table[:, 0], minlength=FEATURES) / len(words)
+        features += np.bincount(table[:, 0], minlength=FEATURES) / len(table)
         for name, share in shares.items():
             features[_bucket(f"{name} {int(20 * share + 0.999)}".encode())] += 1
         return shares, features

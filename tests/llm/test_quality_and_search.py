@@ -30,6 +30,19 @@ def test_texts_to_fit_on_are_not_crowded_out(spark):
     assert not {None, " "} & set(picked)
 
 
+def test_words_are_judged_to_their_end():
+    """The blob is made up."""
+    shares, _ = weak_labels.TextFeatures()(b"x" * 70 + b"9$Q/" * 30 + b" " + b"A" * 70 + b"a " + b"word" * 20 + b"!")
+    assert (shares["plain_words"], shares["shouting"], shares["exclamations"]) == (1 / 3, 0, 1 / 3)
+
+
+def test_scripts_without_spaces_are_judged_part_by_part():
+    text = "他在2023年3月去了北京，然后回家。" * 5 + "真的！"
+    shares, _ = weak_labels.TextFeatures()(text.encode())
+    assert shares["plain_words"] > 0.9
+    assert 0 < shares["exclamations"] < 0.1
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs, _ = labelled(spark, data_root)
     found = language_id.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
