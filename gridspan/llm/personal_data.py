@@ -28,7 +28,19 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: User and password before the host of a link.
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/]+")
-ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an international account number in each country.
+ACCOUNT_LENGTHS = {
+    entry[:2]: int(entry[2:])
+    for entry in (
+        "AD24 AE23 AL28 AO25 AT20 AZ28 BA20 BE16 BF28 BG22 BH22 BI27 BJ28 BR29 BY28 CF27 CG27 CH21 CI28 CM27 "
+        "CR22 CV25 CY28 CZ24 DE22 DJ27 DK18 DO28 DZ26 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GA27 GB22 GE22 GI23 "
+        "GL18 GQ27 GR27 GT28 GW25 HN28 HR21 HU28 IE22 IL23 IQ23 IR26 IS26 IT27 JO30 KM27 KW30 KZ20 LB28 LC32 "
+        "LI21 LT20 LU20 LV21 LY25 MA28 MC27 MD24 ME22 MG27 MK19 ML28 MN20 MR27 MT31 MU30 MZ25 NE28 NI28 NL18 "
+        "NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SN28 SO23 ST25 "
+        "SV28 TD27 TG28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
+ACCOUNTS = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}") for n in set(ACCOUNT_LENGTHS.values())}
 SECRET = re.compile(r"""[\w-]{0,20}["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9+/_.=-]{16,})""")
 STREET = re.compile(r"[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}\Z")
 
@@ -48,7 +60,7 @@ def luhn(digits: str) -> bool:
 def valid_account(text: str) -> bool:
     """Whether an international account number's remainder by 97 is 1."""
     compact = text.replace(" ", "")
-    return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +104,8 @@ class Finder:
         self.run_end = at + 1
         while self.run_end < len(self.text) and "0" <= self.text[self.run_end] <= "9":
             self.run_end += 1
+        if at >= 2 and self.text[at - 2 : at] in ACCOUNT_LENGTHS:
+            self.account_from(at - 2, labelled=False)
         if at >= self.done["ip"] and (found := ADDRESS.match(self.text, at)):
             self.take("ip", *found.span(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found[0].split(".")))
         if at >= self.done["card"] and (found := CARD.match(self.text, at)):
@@ -110,8 +124,18 @@ class Finder:
         start = at + length
         while start < len(self.text) and start < at + length + 4 and self.text[start] in " :=#":
             start += 1
-        if found := ACCOUNT.match(self.text, start):
-            self.take("account", *found.span(), valid_account(found[0]))
+        self.account_from(start, labelled=True)
+
+    def account_from(self, start: int, labelled: bool) -> None:
+        """Take the account number of its country's length; without a label it may not be part of a longer run."""
+        length = ACCOUNT_LENGTHS.get(self.text[start : start + 2])
+        if length is None or start < self.done["account"]:
+            return
+        found = ACCOUNTS[length].match(self.text, start)
+        if found and valid_account(found[0]):
+            around = self.text[max(0, start - 1) : start] + self.text[found.end() : found.end() + 1]
+            if labelled or not any(c.isascii() and c.isalnum() for c in around):
+                self.take("account", *found.span())
 
     def secret(self, at: int, length: int) -> None:
         found = SECRET.match(self.text, at + length)

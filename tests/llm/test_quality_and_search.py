@@ -86,6 +86,15 @@ def test_masking_and_added_kinds():
     assert personal_data.mask(text, personal_data.find_spans(text)) == "IBAN: [ACCOUNT], [STREET], [EMAIL]"
 
 
+def test_accounts_end_where_their_country_says():
+    """The accounts are made up."""
+    number = "GB82 WEST 1234 5698 7654 32"
+    for text in (f"IBAN {number} BIC WESTGB2L", f"IBAN number: {number}", f"pay to {number} 2024", f"IBAN{number}X"):
+        assert [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "account"] == [number]
+    for text in (f"IBAN {number[:-1]}3", f"X{number}", f"{number}X"):
+        assert not [s for s in personal_data.find_spans(text) if s[0] == "account"]
+
+
 def test_license_places(spark):
     texts = ["Used Under the MIT License, and under the MIT license.", "CC BY-NC 4.0", "GNU General Public License, version 3", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
