@@ -42,9 +42,18 @@ ACCOUNT_LENGTHS = {
 }
 ACCOUNTS = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}") for n in set(ACCOUNT_LENGTHS.values())}
 SECRET = re.compile(r"""[\w-]{0,20}["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9+/_.=-]{16,})""")
+#: Behind a password cue: a value in quotes, the run up to white space, or such a run behind a quote that never closes.
+PASSWORD = re.compile(
+    r"""[\w-]{0,20}["']?\s{0,3}[:=]\s{0,3}"""
+    r"""(?:"((?:\\.|[^"\\\n]){6,})"|'((?:\\.|[^'\\\n]){6,})'|(?!["'])(\S{6,})|["']([^\s"']{6,}))"""
+)
+LEAST_PASSWORD = 6
+#: A bare password has one of these; words of letters alone follow "password:" in ordinary writing and code.
+NOT_A_WORD = re.compile(r"[0-9!@#$%^&*?+~]")
 STREET = re.compile(r"[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}\Z")
 
-SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key", "private_key")
+PASSWORD_CUES = ("password", "passwd", "secret")
+SECRET_CUES = ("token", "api_key", "apikey", "api-key", "access_key", "private_key")
 ACCOUNT_CUES = ("iban",)
 STREET_CUES = (" Street", " Road", " Avenue", " Lane", " Drive", " Boulevard")
 
@@ -69,7 +78,7 @@ def cues() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     words = {"@": "email", "+": "phone", "://": "login"} | dict.fromkeys("0123456789", "digits")
     words |= dict.fromkeys(STREET_CUES, "street")
-    for kind, names in (("secret", SECRET_CUES), ("account", ACCOUNT_CUES)):
+    for kind, names in (("password", PASSWORD_CUES), ("secret", SECRET_CUES), ("account", ACCOUNT_CUES)):
         words |= {w: kind for name in names for w in (name, name.capitalize(), name.upper())}
     for word, kind in words.items():
         automaton.add_word(word, (kind, len(word)))
@@ -142,6 +151,16 @@ class Finder:
         if found and found.start(1) >= self.done["secret"] and any("0" <= c <= "9" for c in found[1]):
             self.take("secret", *found.span(1))
 
+    def password(self, at: int, length: int) -> None:
+        if at < self.done["secret"] or not (found := PASSWORD.match(self.text, at + length)):
+            return
+        start, end = found.span(found.lastindex)
+        if found.lastindex > 2:  # no closing quote
+            end = start + len(found[found.lastindex].rstrip(""",.;:)]}>"'"""))
+            if end - start < LEAST_PASSWORD or not NOT_A_WORD.search(self.text, start, end):
+                return
+        self.take("secret", start, end)
+
     def street(self, at: int, length: int) -> None:
         before = self.text[max(0, at - 60) : at + 1]
         # Search from each number, as the house number is the last one before the name.
@@ -155,7 +174,7 @@ def find_spans(text: str) -> list[Span]:
     """All items of a text as (kind, start, end) in code points, by start and then kind."""
     finder = Finder(text)
     parsers: dict[str, Callable[[int, int], None]] = {
-        k: getattr(finder, k) for k in ("email", "digits", "phone", "login", "account", "secret", "street")
+        k: getattr(finder, k) for k in ("email", "digits", "phone", "login", "account", "password", "secret", "street")
     }
     for end, (kind, length) in cues().iter(text):
         parsers[kind](end + 1 - length, length)

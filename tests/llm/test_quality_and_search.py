@@ -95,6 +95,23 @@ def test_accounts_end_where_their_country_says():
         assert not [s for s in personal_data.find_spans(text) if s[0] == "account"]
 
 
+def test_passwords_of_usual_length():
+    """The passwords are made up."""
+    texts = {
+        "password = hunter2024 and more": "hunter2024",
+        "Password: Tr0ub4dor&3.": "Tr0ub4dor&3",
+        """{"passwd": "two words", "user": "a"}""": "two words",
+        "client_secret='s3cr\\'et!'": "s3cr\\'et!",
+        "password=9f84c612aa5cba46ca he": "9f84c612aa5cba46ca",
+        """password: "abc", "user": "someone12" """: None,
+        "password: required for all": None,
+        "token: hunter2024": None,
+    }
+    for text, value in texts.items():
+        found = [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "secret"]
+        assert found == ([value] if value else [])
+
+
 def test_license_places(spark):
     texts = ["Used Under the MIT License, and under the MIT license.", "CC BY-NC 4.0", "GNU General Public License, version 3", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
