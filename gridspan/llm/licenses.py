@@ -18,15 +18,21 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rarest words looked up per notice.
 RARE_WORDS = 3
+#: Words behind a phrase among which its version is looked for, as in "either version 3 of the License".
+VERSION_WITHIN = 6
 
 
 @dataclass(frozen=True)
 class Notice:
-    """Words of a license notice, and the phrase in it that has to be there."""
+    """Words of a license notice, and the phrase in it that has to be there.
+
+    ``version``, if given, has to stand among the ``VERSION_WITHIN`` words behind the phrase.
+    """
 
     label: str
     text: str
     phrase: str
+    version: str = ""
 
     @property
     def words(self) -> list[str]:
@@ -44,6 +50,24 @@ NAMES = (
     Notice("apache-2", "apache license version 2", "apache license version 2"),
     Notice("cc-by-nc", "cc by nc", "cc by nc"),
 )
+
+
+def _header(label: str, family: str, version: str) -> Notice:
+    """The notice that source files under a GNU license carry at their top."""
+    text = f"gnu {family} public license as published by the free software foundation"
+    return Notice(label, text, text, version)
+
+
+#: Headers of source files. Version 2 of the lesser license was first called the library license.
+HEADERS = (
+    _header("gpl-2", "general", "version 2"),
+    _header("gpl-3", "general", "version 3"),
+    _header("lgpl-2", "library general", "version 2"),
+    _header("lgpl-2", "lesser general", "version 2 of"),
+    _header("lgpl-2.1", "lesser general", "version 2 1"),
+    _header("lgpl-3", "lesser general", "version 3"),
+    _header("agpl-3", "affero general", "version 3"),
+)
 #: Usual notices of common licenses.
 NOTICES = (
     Notice(
@@ -60,7 +84,16 @@ NOTICES = (
     ),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Notice("lgpl-3", "under the gnu lesser general public license version 3", "gnu lesser general public license"),
+    Notice(
+        "lgpl-2.1",
+        "under the gnu lesser general public license version 2 1",
+        "gnu lesser general public license version 2 1",
+    ),
+    Notice(
+        "lgpl-3",
+        "under the gnu lesser general public license version 3",
+        "gnu lesser general public license version 3",
+    ),
     Notice("agpl-3", "under the gnu affero general public license version 3", "gnu affero general public license"),
     Notice(
         "bsd",
@@ -78,6 +111,7 @@ NOTICES = (
     Notice("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("cc0", "dedicated to the public domain under cc0 1 0", "cc0 1 0"),
+    *HEADERS,
 )
 
 
@@ -113,10 +147,14 @@ def _alignments(notice: Notice, rare: list[str]) -> Column:
     phrase = notice.phrase.split()
 
     def stands(start: Column) -> Column:
-        return reduce(
+        there = reduce(
             Column.__and__,
             (F.get("_words", start + notice.phrase_at + i).eqNullSafe(F.lit(w)) for i, w in enumerate(phrase)),
         )
+        if not notice.version:
+            return there
+        behind = F.slice("_words", start + notice.phrase_at + len(phrase) + 1, VERSION_WITHIN)
+        return there & F.concat(F.lit(" "), F.array_join(behind, " "), F.lit(" ")).contains(f" {notice.version} ")
 
     return F.filter(starts, stands)
 

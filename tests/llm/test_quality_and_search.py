@@ -121,6 +121,25 @@ def test_license_places(spark):
     assert rows[2].labels == "gpl-3"
 
 
+def test_headers_of_source_files(spark):
+    header = (
+        "# modify it under the terms of the GNU {} Public License as published by\n"
+        "# the Free Software Foundation; {} of the License, or\n# (at your option) any later version."
+    )
+    cases = [
+        ("General", "either version 2", "gpl-2"),
+        ("General", "version 2", "gpl-2"),
+        ("General", "either version 3", "gpl-3"),
+        ("Library General", "either version 2", "lgpl-2"),
+        ("Lesser General", "either version 2.1", "lgpl-2.1"),
+        ("Lesser General", "either version 3", "lgpl-3"),
+        ("Affero General", "either version 3", "agpl-3"),
+    ]
+    docs = [(i, header.format(family, version)) for i, (family, version, _) in enumerate(cases)]
+    found = licenses.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: label for i, (*_, label) in enumerate(cases)}
+
+
 def test_groups_equal_brute_force(spark):
     draw = random.Random(5)
     words, texts = [f"w{i}" for i in range(300)], {}
