@@ -38,7 +38,7 @@ SCRIPTS = {
     "thai": ((0xE00, 0xE7F),),
     "kana": ((0x3040, 0x30FF),),
     "hangul": ((0xAC00, 0xD7AF),),
-    "han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF)),
+    "han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x3FFFF)),
 }
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -79,17 +79,27 @@ class Words:
 def words_of(text: bytes) -> Words:
     """Runs of letters; a trigram is a letter with its neighbours, a word's border counting as a space."""
     is_letter, lower, scripts = letter_tables()
-    codes = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
-    codes = np.minimum(codes, (1 << 16) - 1)
+    whole = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+    codes = np.minimum(whole, (1 << 16) - 1)
     mask = np.concatenate([[False], is_letter[codes], [False]])
+    # Letters beyond the tables are rare, so each distinct one is looked up.
+    beyond = np.flatnonzero(whole >= 1 << 16)
+    distinct, which = np.unique(whole[beyond], return_inverse=True)
+    rare = [chr(c) for c in distinct]
+    mask[beyond + 1] = np.array([c.isalpha() for c in rare], dtype=bool)[which]
     starts, ends = (np.flatnonzero(e) for e in (mask[1:] & ~mask[:-1], mask[:-1] & ~mask[1:]))
     marked = np.full(len(mask), 32, dtype=np.uint64)
     marked[1:-1][mask[1:-1]] = lower[codes[mask[1:-1]]]
+    if rare:
+        small = np.array([ord(c.lower()) for c in rare], dtype=np.uint64)[which]
+        marked[beyond + 1] = np.where(mask[beyond + 1], small, 32)
     at = np.flatnonzero(mask)
     mixed = (marked[at - 1] * np.uint64(0x9E3779B1) + marked[at]) * np.uint64(0x85EBCA77) + marked[at + 1]
     buckets = (mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(48)).astype(np.int64) % BUCKETS
     lengths = ends - starts
-    return Words(starts, ends, scripts[codes[starts]], buckets, np.cumsum(lengths) - lengths)
+    found = scripts[codes[starts]]
+    found[whole[starts] >= 0x20000] = list(SCRIPTS).index("han")
+    return Words(starts, ends, found, buckets, np.cumsum(lengths) - lengths)
 
 
 @dataclass(frozen=True)

@@ -50,6 +50,13 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right.first()[0] >= 0.98
 
 
+def test_letters_of_all_planes_make_words():
+    words = language_id.words_of("😀 \U0001e900\U0001e922 \U00020000\U00020001, a".encode())
+    names = [*language_id.SCRIPTS, "other"]
+    assert list(zip(words.starts, words.ends, strict=True)) == [(2, 4), (5, 7), (9, 10)]
+    assert [names[s] for s in words.scripts] == ["other", "han", "latin"]
+
+
 def test_repeated_words():
     words = [b"%d" % i for i in range(8)]
     assert fertility.base_measures(b"", [*words, b"x", *words])[3] == 16
