@@ -14,7 +14,7 @@ ROWS_AT_ONCE = 256
 
 
 class WordCache(dict):
-    """Bytes computed from a word at its first use.
+    """Bytes computed from a word (bytes or a string) at its first use.
 
     Words repeat, so most look-ups cost one dictionary access.  The cache is
     emptied when it holds ``limit`` words and skips very long ones, which
@@ -23,12 +23,12 @@ class WordCache(dict):
 
     LONGEST = 64
 
-    def __init__(self, compute: Callable[[bytes], bytes], limit: int = 300_000):
+    def __init__(self, compute: Callable[[bytes | str], bytes], limit: int = 300_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes | str) -> bytes:
         value = self.compute(word)
         if len(word) <= self.LONGEST:
             if len(self) >= self.limit:
@@ -36,7 +36,7 @@ class WordCache(dict):
             self[word] = value
         return value
 
-    def join(self, words: Sequence[bytes]) -> bytes:
+    def join(self, words: Sequence[bytes | str]) -> bytes:
         return b"".join(map(self.__getitem__, words))
 
 

@@ -8,15 +8,15 @@ Two tokens can only end together if one's bytes end with the other's, so the
 vocabularies bound the pairs there can be, whatever the size of the corpus.  A
 minimal perfect hash numbers these pairs.  A first pass over the texts counts
 links in one dense vector per task, which are summed as a tree; a second pass
-lines the texts up again and looks the counts of their links up.
+lines the texts up again and looks the counts of their links up.  Words repeat,
+so each pass lines most of them up once per task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,17 +29,19 @@ from pyspark.sql.types import LongType, StringType, StructField
 
 from gridspan.llm.byte_ids import ByteIds
 from gridspan.llm.perfect_hash import PerfectHash
-from gridspan.llm.texts import annotate, slices, utf8
+from gridspan.llm.texts import WordCache, annotate, slices, utf8
 from gridspan.llm.vocabulary import byte_tokens, tokenizer_path
 from gridspan.session import cut_lineage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Bytes of text lined up at once; a longer text is lined up alone.
-BYTES_AT_ONCE = 1 << 21
 #: Count vectors that one task adds up.
 FAN_IN = 32
-NO_IDS = np.empty(0, dtype=np.int64)
+#: A space on its own between two words; no token of either kind goes on across one, it only starts there.
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Stand for the links and the measures of a part whose bytes a tokenizer changes.
+CHANGED = np.array([-1], dtype=np.int32).tobytes()
+UNUSABLE = np.array([0, 0, 0, 0, 0, 1]).tobytes()
 
 
 def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -78,21 +80,8 @@ def possible_pairs(tokens: dict[bytes, int], pieces: list[bytes]) -> np.ndarray:
     return pair_keys(np.array(a), np.array(b))
 
 
-@dataclass
-class Lined:
-    """Tokens of some texts, one behind the other; the arrays ``*_ends`` count tokens up to each text's end."""
-
-    a: np.ndarray
-    b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-    #: Places in ``a`` and ``b`` of the linked tokens, which are the last ones of each group.
-    a_linked: np.ndarray
-    b_linked: np.ndarray
-
-
 class Aligner:
-    """Encodes texts in both ways and finds where tokens end together."""
+    """Encodes parts of texts in both ways and finds where tokens end together."""
 
     def __init__(self, byte_path: str, piece_path: str):
         self.byte_ids = ByteIds(byte_path, plain=True)
@@ -102,57 +91,26 @@ class Aligner:
         for token, i in tokens.items():
             self.a_bytes[i] = token
         self.b_bytes = piece_bytes(self.pieces)
-        self.a_sizes = np.array(list(map(len, self.a_bytes)))
-        self.b_sizes = np.array(list(map(len, self.b_bytes)))
-        # Written forms, first inside and then at the end of its part of a group.
-        self.written = [b"%d%c" % (i, end) for i in range(len(self.a_bytes)) for end in b",|"]
-        self.written += [b"%d%c" % (i, end) for i in range(len(self.b_bytes)) for end in b",;"]
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of a space and each text; none if a tokenizer doesn't give back its bytes."""
-        strings = [t.decode("utf-8", "replace") if t else "" for t in texts]
-        for text, string, b in zip(texts, strings, self.pieces.encode(strings, num_threads=1), strict=True):
-            whole = b" " + text if text else b""
-            if not text or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
-                yield NO_IDS, NO_IDS
-                continue
-            a = self.byte_ids.ids(" " + string)
-            same = b"".join(map(self.a_bytes.__getitem__, a.tolist())) == whole
-            yield (a.astype(np.int64), np.array(b, dtype=np.int64)) if same else (NO_IDS, NO_IDS)
-
-    def line_up(self, texts: list[bytes | None]) -> Lined:
-        """Tokens and links of some texts; each text's end is the end of a group."""
-        encoded = list(self.encode(texts))
-        a, b = (np.concatenate([NO_IDS, *ids]) for ids in zip(*encoded, strict=True))
-        a_stops, b_stops = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        return Lined(
-            a,
-            b,
-            np.cumsum([len(x) for x, _ in encoded]),
-            np.cumsum([len(x) for _, x in encoded]),
-            np.flatnonzero(_among(a_stops, b_stops)),
-            np.flatnonzero(_among(b_stops, a_stops)),
-        )
-
-    def write_groups(self, lined: Lined) -> list[bytes]:
-        """Each text's groups: A ids, a bar and B ids, all with commas between; groups with semicolons."""
-        a_last, b_last = (np.zeros(len(ids), dtype=np.int64) for ids in (lined.a, lined.b))
-        a_last[lined.a_linked] = b_last[lined.b_linked] = 1
-        # A group's B tokens follow its A tokens, so each token moves by the other kind's tokens before it.
-        b_before = np.concatenate([[0], lined.b_linked + 1])[np.cumsum(a_last) - a_last]
-        a_before = (lined.a_linked + 1)[np.cumsum(b_last) - b_last]
-        order = np.empty(len(lined.a) + len(lined.b), dtype=np.int64)
-        order[np.arange(len(lined.a)) + b_before] = 2 * lined.a + a_last
-        order[np.arange(len(lined.b)) + a_before] = 2 * (len(self.a_bytes) + lined.b) + b_last
-        ends = [0, *(lined.a_ends + lined.b_ends).tolist()]
-        return [b"".join(map(self.written.__getitem__, order[s:e].tolist()))[:-1] for s, e in pairwise(ends)]
-
 
-def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each value is one of the ``others``; both rise."""
-    if not len(others):
-        return np.zeros(len(values), dtype=bool)
-    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+    def groups(self, part: str) -> list[tuple[list[int], list[int]]] | None:
+        """Ids of a space and ``part``, cut where tokens of both end; None if a tokenizer changes the bytes."""
+        a, b = self.byte_ids.ids(" " + part).tolist(), self.pieces.encode(part)
+        whole = b" " + part.encode()
+        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+            return None
+        found, of_a, of_b = [], [], []
+        pieces, ahead = iter(b), 0
+        for token in a:
+            of_a.append(token)
+            ahead += len(self.a_bytes[token])
+            while ahead > 0:
+                piece = next(pieces)
+                of_b.append(piece)
+                ahead -= len(self.b_bytes[piece])
+            if ahead == 0:
+                found.append((of_a, of_b))
+                of_a, of_b = [], []
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -161,17 +119,18 @@ def aligner(byte_path: str, piece_path: str) -> Aligner:
     return Aligner(byte_path, piece_path)
 
 
-def portions(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
-    """Neighbouring texts of about ``BYTES_AT_ONCE`` in all."""
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text)
-        size += len(text or b"")
-        if size >= BYTES_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+def parts(text: bytes | None) -> list[str]:
+    """Parts of a text that both tokenizers encode by themselves, each behind a space."""
+    return SINGLE_SPACE.split(text.decode("utf-8", "replace")) if text else []
+
+
+def link_places(pairs: PerfectHash, groups: list[tuple[list[int], list[int]]]) -> np.ndarray:
+    """Place of the pair that ends each group."""
+    ends = np.array([(a[-1], b[-1]) for a, b in groups], dtype=np.uint64).reshape(-1, 2)
+    places = pairs.places(pair_keys(ends[:, 0], ends[:, 1]))
+    if (places < 0).any():
+        raise ValueError("two tokens end together although neither ends with the other")
+    return places
 
 
 def sum_vectors(vectors: DataFrame) -> np.ndarray | None:
@@ -195,14 +154,20 @@ def count_links(docs: DataFrame, pairs: PerfectHash, byte_path: str, piece_path:
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value), dtype=np.int64)
-        lines = aligner(byte_path, piece_path)
+        lines, known = aligner(byte_path, piece_path), shared.value
+
+        def places(part: str) -> bytes:
+            groups = lines.groups(part)
+            return CHANGED if groups is None else link_places(known, groups).astype(np.int32).tobytes()
+
+        cache = WordCache(places)
+        counts = np.zeros(len(known), dtype=np.int64)
         for batch in batches:
-            for part in slices(batch):
-                for texts in portions(utf8(part.column(0))):
-                    lined = lines.line_up(texts)
-                    places = link_places(shared.value, lined)
-                    counts += np.bincount(places, minlength=len(counts))
+            for rows in slices(batch):
+                found = (cache.join(parts(t)) for t in utf8(rows.column(0)))
+                linked = [x for x in (np.frombuffer(f, dtype=np.int32) for f in found) if len(x) and x.min() >= 0]
+                if linked:
+                    counts += np.bincount(np.concatenate(linked), minlength=len(counts))
         yield pa.RecordBatch.from_arrays(
             [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([counts.tobytes()], pa.binary())],
             names=["part", "counts"],
@@ -212,14 +177,6 @@ def count_links(docs: DataFrame, pairs: PerfectHash, byte_path: str, piece_path:
     return np.zeros(len(pairs), dtype=np.int64) if total is None else total
 
 
-def link_places(pairs: PerfectHash, lined: Lined) -> np.ndarray:
-    """Place of each link's pair of ids."""
-    places = pairs.places(pair_keys(lined.a[lined.a_linked], lined.b[lined.b_linked]))
-    if len(places) and places.min() < 0:
-        raise ValueError("two tokens end together although neither ends with the other")
-    return places
-
-
 def align_tokens(
     docs: DataFrame,
     byte_vocabulary: str | None = None,
@@ -250,14 +207,34 @@ def align_tokens(
     shared = docs.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[b_ids]))
 
     def start() -> Callable[[list[bytes | None]], list[list]]:
-        lines = aligner(byte_path, piece_path)
+        lines, (known, total, best) = aligner(byte_path, piece_path), shared.value
+
+        def measure(part: str) -> bytes:
+            groups = lines.groups(part)
+            if groups is None:
+                return UNUSABLE
+            places = link_places(known, groups)
+            tokens = (sum(len(ids[side]) for ids in groups) for side in (0, 1))
+            return np.array([*tokens, len(groups), best[places].sum(), total[places].sum(), 0]).tobytes()
+
+        def write(part: str) -> bytes:
+            return b"".join(b"%s|%s;" % tuple(",".join(map(str, ids)).encode() for ids in g) for g in lines.groups(part))
+
+        measures, written = WordCache(measure), WordCache(write)
 
         def compute(texts: list[bytes | None]) -> list[list]:
-            columns: list[list] = [[] for _ in fields]
-            for portion in portions(texts):
-                for column, values in zip(columns, measure(lines, portion, *shared.value), strict=True):
-                    column.extend(values)
-            return columns
+            rows = []
+            for text in texts:
+                cut = parts(text)
+                n_a, n_b, n_groups, n_best, count_sum, changed = (
+                    np.frombuffer(measures.join(cut), dtype=np.int64).reshape(-1, 6).sum(axis=0).tolist()
+                )
+                if changed:
+                    rows.append((0, 0, 0, 0, 0, 0, b""))
+                else:
+                    # Every group ends with one link.
+                    rows.append((n_a, n_b, n_groups, n_groups, n_best, count_sum, written.join(cut)[:-1]))
+            return list(zip(*rows, strict=True))
 
         return compute
 
@@ -266,29 +243,6 @@ def align_tokens(
     return annotate(docs, start, fields, text=text, keep=keep)
 
 
-def measure(
-    lines: Aligner, texts: list[bytes | None], pairs: PerfectHash, counts: np.ndarray, best: np.ndarray
-) -> tuple:
-    """The columns that ``align_tokens`` adds, for some texts."""
-    lined = lines.line_up(texts)
-    places = link_places(pairs, lined)
-    ends = np.searchsorted(lined.a_linked, lined.a_ends)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
-
-    links = np.diff(ends, prepend=0)
-    return (
-        np.diff(lined.a_ends, prepend=0),
-        np.diff(lined.b_ends, prepend=0),
-        links,
-        links,
-        per_text(best[places].astype(np.int64)),
-        per_text(counts[places]),
-        lines.write_groups(lined),
-    )
-
-
 def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How two public tokenizers line up on every document, with a checksum of the groups."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
