@@ -30,13 +30,11 @@ from pyspark.sql.types import LongType, StringType, StructField
 from gridspan.llm.byte_ids import ByteIds
 from gridspan.llm.perfect_hash import PerfectHash
 from gridspan.llm.texts import WordCache, annotate, slices, utf8
+from gridspan.llm.trees import merge_tree
 from gridspan.llm.vocabulary import byte_tokens, tokenizer_path
-from gridspan.session import cut_lineage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Count vectors that one task adds up.
-FAN_IN = 32
 #: A space on its own between two words; no token of either kind goes on across one, it only starts there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Stand for the links and the measures of a part whose bytes a tokenizer changes.
@@ -133,20 +131,9 @@ def link_places(pairs: PerfectHash, groups: list[tuple[list[int], list[int]]]) -
     return places
 
 
-def sum_vectors(vectors: DataFrame) -> np.ndarray | None:
-    """Sum of the count vectors (``part`` from 0, ``counts``), added up in groups of ``FAN_IN``; None without any."""
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, dtype=np.int64) for c in rows["counts"]], axis=0)
-        return pd.DataFrame({"part": rows["part"].iloc[:1] // FAN_IN, "counts": [total.tobytes()]})
-
-    last = vectors.agg(F.max("part")).first()[0]
-    if last is None:
-        return None
-    while last > 0:
-        vectors = vectors.groupBy(F.floor(F.col("part") / FAN_IN)).applyInPandas(add, "part long, counts binary")
-        last //= FAN_IN
-    return np.frombuffer(vectors.first()["counts"], dtype=np.int64)
+def add_counts(parts: pd.DataFrame) -> dict:
+    """Sum of the count vectors of some tasks."""
+    return {"counts": np.sum([np.frombuffer(c, dtype=np.int64) for c in parts["counts"]], axis=0).tobytes()}
 
 
 def count_links(docs: DataFrame, pairs: PerfectHash, byte_path: str, piece_path: str, text: str = "text") -> np.ndarray:
@@ -173,8 +160,8 @@ def count_links(docs: DataFrame, pairs: PerfectHash, byte_path: str, piece_path:
             names=["part", "counts"],
         )
 
-    total = sum_vectors(cut_lineage(docs.select(text).mapInArrow(run, "part long, counts binary")))
-    return np.zeros(len(pairs), dtype=np.int64) if total is None else total
+    total = merge_tree(docs.select(text).mapInArrow(run, "part long, counts binary"), add_counts)
+    return np.zeros(len(pairs), dtype=np.int64) if total is None else np.frombuffer(total["counts"], dtype=np.int64)
 
 
 def align_tokens(

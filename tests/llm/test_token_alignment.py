@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from gridspan.llm import byte_ids, token_alignment
 from gridspan.llm.perfect_hash import PerfectHash
+from gridspan.llm.trees import merge_tree
 from gridspan.llm.vocabulary import byte_letters, tokenizer_path
 from tests.llm.helpers import ODD_TEXTS, no_documents, odd_documents
 
@@ -91,10 +92,11 @@ def test_query_hashes_the_groups(spark, scratch_dir):
 
 
 def test_vectors_of_many_parts_add_up(spark):
-    n = 2 * token_alignment.FAN_IN**2 + 5
-    rows = [(i, np.array([1, i], dtype=np.int64).tobytes()) for i in range(n)]
-    total = token_alignment.sum_vectors(spark.createDataFrame(rows, "part long, counts binary"))
-    assert total.tolist() == [n, n * (n - 1) // 2]
+    rows = [(i, np.array([1, i], dtype=np.int64).tobytes()) for i in range(70)]
+    parts = spark.createDataFrame(rows, "part long, counts binary")
+    total = merge_tree(parts, token_alignment.add_counts, fan_in=5)
+    assert np.frombuffer(total.counts, dtype=np.int64).tolist() == [70, 69 * 35]
+    assert merge_tree(parts.limit(0), token_alignment.add_counts) is None
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 1000, 50_000])
