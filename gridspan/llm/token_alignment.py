@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,9 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: A space on its own between two words; no token of either kind goes on across one, it only starts there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Stand for the links and the measures of a part whose bytes a tokenizer changes.
+#: Words that are encoded as one text.
+WORDS_AT_ONCE = 512
+#: Stand for the links and the measures of a word whose bytes a tokenizer changes.
 CHANGED = np.array([-1], dtype=np.int32).tobytes()
 UNUSABLE = np.array([0, 0, 0, 0, 0, 1]).tobytes()
 
@@ -78,37 +82,88 @@ def possible_pairs(tokens: dict[bytes, int], pieces: list[bytes]) -> np.ndarray:
     return pair_keys(np.array(a), np.array(b))
 
 
+@dataclass
+class Lined:
+    """Tokens of some words in a row, each behind a space, and where two end together."""
+
+    words: list[str]
+    a: np.ndarray
+    b: np.ndarray
+    #: Places in ``a`` and ``b`` of the linked tokens, which are the last ones of each group.
+    a_linked: np.ndarray
+    b_linked: np.ndarray
+    #: Links up to the end of each word, from 0 on.
+    ends: np.ndarray
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each word's links."""
+        return np.diff(np.concatenate([[0], np.cumsum(values)])[self.ends])
+
+
 class Aligner:
-    """Encodes parts of texts in both ways and finds where tokens end together."""
+    """Encodes words in both ways, many at a time, and finds where tokens end together."""
 
     def __init__(self, byte_path: str, piece_path: str):
         self.byte_ids = ByteIds(byte_path, plain=True)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         tokens = byte_tokens(byte_path)
-        self.a_bytes = [b""] * (max(tokens.values()) + 1)
-        for token, i in tokens.items():
-            self.a_bytes[i] = token
+        self.a_sizes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
+        self.a_sizes[list(tokens.values())] = list(map(len, tokens))
         self.b_bytes = piece_bytes(self.pieces)
-
-    def groups(self, part: str) -> list[tuple[list[int], list[int]]] | None:
-        """Ids of a space and ``part``, cut where tokens of both end; None if a tokenizer changes the bytes."""
-        a, b = self.byte_ids.ids(" " + part).tolist(), self.pieces.encode(part)
-        whole = b" " + part.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # Written forms of each id, inside and at the end of its part of a group.
+        self.written = [b"%d%c" % (i, end) for i in range(len(self.a_sizes)) for end in b",|"]
+        self.written += [b"%d%c" % (i, end) for i in range(len(self.b_bytes)) for end in b",;"]
+
+    def line_up(self, words: list[str]) -> Iterator[Lined | str]:
+        """All ``words`` lined up; a word whose bytes a tokenizer changes comes back as it is."""
+        # White space at the end of a word would run together with the next space.
+        whole = [w for w in words if not w[-1].isspace()]
+        rows = [whole[i : i + WORDS_AT_ONCE] for i in range(0, len(whole), WORDS_AT_ONCE)]
+        rows += [[w] for w in words if w[-1].isspace()]
+        while rows:
+            again = []
+            texts = [" ".join(row) for row in rows]
+            for row, text, b in zip(rows, texts, self.pieces.encode(texts, num_threads=1), strict=True):
+                lined = self._line_up_row(row, text, np.array(b, dtype=np.int64))
+                if lined is not None:
+                    yield lined
+                elif len(row) == 1:
+                    yield row[0]
+                else:
+                    again += [[w] for w in row]
+            rows = again
+
+    def _line_up_row(self, words: list[str], text: str, b: np.ndarray) -> Lined | None:
+        a = self.byte_ids.ids(" " + text).astype(np.int64)
+        whole = b" " + text.encode()
+        # A byte-level vocabulary changes no bytes; the other one may.
+        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) != whole:
             return None
-        found, of_a, of_b = [], [], []
-        pieces, ahead = iter(b), 0
-        for token in a:
-            of_a.append(token)
-            ahead += len(self.a_bytes[token])
-            while ahead > 0:
-                piece = next(pieces)
-                of_b.append(piece)
-                ahead -= len(self.b_bytes[piece])
-            if ahead == 0:
-                found.append((of_a, of_b))
-                of_a, of_b = [], []
-        return found
+        a_stops, b_stops = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_linked = np.flatnonzero(_among(a_stops, b_stops))
+        word_stops = np.cumsum([0, *(len(w.encode()) + 1 for w in words)])
+        ends = np.searchsorted(a_stops[a_linked], word_stops, side="right")
+        return Lined(words, a, b, a_linked, np.flatnonzero(_among(b_stops, a_stops)), ends)
+
+    def write_groups(self, lined: Lined) -> list[bytes]:
+        """Groups of each word: A ids, a bar, B ids and a semicolon, with commas between ids."""
+        a_last, b_last = (np.zeros(len(ids), dtype=np.int64) for ids in (lined.a, lined.b))
+        a_last[lined.a_linked] = b_last[lined.b_linked] = 1
+        # A group's B tokens follow its A tokens, so each token moves by the other kind's tokens before it.
+        a_before, b_before = (np.concatenate([[0], linked + 1]) for linked in (lined.a_linked, lined.b_linked))
+        order = np.empty(len(lined.a) + len(lined.b), dtype=np.int64)
+        order[np.arange(len(lined.a)) + b_before[np.cumsum(a_last) - a_last]] = 2 * lined.a + a_last
+        order[np.arange(len(lined.b)) + a_before[np.cumsum(b_last) - b_last + 1]] = (
+            2 * (len(self.a_sizes) + lined.b) + b_last
+        )
+        written = list(map(self.written.__getitem__, order.tolist()))
+        return [b"".join(written[s:e]) for s, e in pairwise((a_before + b_before)[lined.ends].tolist())]
+
+
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ``others``; both rise and end with the same value."""
+    return others[np.searchsorted(others, values)] == values
 
 
 @lru_cache(maxsize=1)
@@ -117,20 +172,40 @@ def aligner(byte_path: str, piece_path: str) -> Aligner:
     return Aligner(byte_path, piece_path)
 
 
-def parts(text: bytes | None) -> list[str]:
-    """Parts of a text that both tokenizers encode by themselves, each behind a space."""
-    return SINGLE_SPACE.split(text.decode("utf-8", "replace")) if text else []
-
-
-def link_places(pairs: PerfectHash, groups: list[tuple[list[int], list[int]]]) -> np.ndarray:
-    """Place of the pair that ends each group."""
-    ends = np.array([(a[-1], b[-1]) for a, b in groups], dtype=np.uint64).reshape(-1, 2)
-    places = pairs.places(pair_keys(ends[:, 0], ends[:, 1]))
+def link_places(pairs: PerfectHash, lined: Lined) -> np.ndarray:
+    """Place of each link's pair of ids."""
+    places = pairs.places(pair_keys(lined.a[lined.a_linked], lined.b[lined.b_linked]))
     if (places < 0).any():
         raise ValueError("two tokens end together although neither ends with the other")
     return places
 
 
+class WordTable(dict):
+    """What is known of words, worked out for many new ones at a time.
+
+    ``describe`` turns a list of words into pairs of a word and its value.  Very long
+    words are forgotten after use, and all words once there are ``limit``.
+    """
+
+    def __init__(self, describe: Callable[[list[str]], Iterator[tuple[str, object]]], limit: int = 600_000):
+        super().__init__()
+        self.describe = describe
+        self.limit = limit
+        self.long: list[str] = []
+
+    def cut(self, texts: list[bytes | None]) -> list[list[str]]:
+        """Words of each text, all of which are then in the table."""
+        for word in self.long:
+            self.pop(word, None)
+        if len(self) > self.limit:
+            self.clear()
+        found = [SINGLE_SPACE.split(t.decode("utf-8", "replace")) if t else [] for t in texts]
+        new = list(set().union(*found).difference(self))
+        self.long = [w for w in new if len(w) > WordCache.LONGEST]
+        self.update(self.describe(new))
+        return found
+
+
 def add_counts(parts: pd.DataFrame) -> dict:
     """Sum of the count vectors of some tasks."""
     return {"counts": np.sum([np.frombuffer(c, dtype=np.int64) for c in parts["counts"]], axis=0).tobytes()}
@@ -143,15 +218,19 @@ def count_links(docs: DataFrame, pairs: PerfectHash, byte_path: str, piece_path:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines, known = aligner(byte_path, piece_path), shared.value
 
-        def places(part: str) -> bytes:
-            groups = lines.groups(part)
-            return CHANGED if groups is None else link_places(known, groups).astype(np.int32).tobytes()
+        def describe(words: list[str]) -> Iterator[tuple[str, bytes]]:
+            for lined in lines.line_up(words):
+                if isinstance(lined, str):
+                    yield lined, CHANGED
+                    continue
+                places = link_places(known, lined).astype(np.int32).tobytes()
+                yield from zip(lined.words, (places[4 * s : 4 * e] for s, e in pairwise(lined.ends.tolist())), strict=True)
 
-        cache = WordCache(places)
+        table = WordTable(describe)
         counts = np.zeros(len(known), dtype=np.int64)
         for batch in batches:
             for rows in slices(batch):
-                found = (cache.join(parts(t)) for t in utf8(rows.column(0)))
+                found = (b"".join(map(table.__getitem__, words)) for words in table.cut(utf8(rows.column(0))))
                 linked = [x for x in (np.frombuffer(f, dtype=np.int32) for f in found) if len(x) and x.min() >= 0]
                 if linked:
                     counts += np.bincount(np.concatenate(linked), minlength=len(counts))
@@ -196,31 +275,33 @@ def align_tokens(
     def start() -> Callable[[list[bytes | None]], list[list]]:
         lines, (known, total, best) = aligner(byte_path, piece_path), shared.value
 
-        def measure(part: str) -> bytes:
-            groups = lines.groups(part)
-            if groups is None:
-                return UNUSABLE
-            places = link_places(known, groups)
-            tokens = (sum(len(ids[side]) for ids in groups) for side in (0, 1))
-            return np.array([*tokens, len(groups), best[places].sum(), total[places].sum(), 0]).tobytes()
-
-        def write(part: str) -> bytes:
-            return b"".join(b"%s|%s;" % tuple(",".join(map(str, ids)).encode() for ids in g) for g in lines.groups(part))
-
-        measures, written = WordCache(measure), WordCache(write)
+        def describe(words: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes]]]:
+            for lined in lines.line_up(words):
+                if isinstance(lined, str):
+                    yield lined, (UNUSABLE, b"")
+                    continue
+                places = link_places(known, lined)
+                tokens = (np.diff(linked, prepend=-1) for linked in (lined.a_linked, lined.b_linked))
+                sums = [*tokens, np.ones_like(places), best[places].astype(np.int64), total[places], np.zeros_like(places)]
+                measures = np.column_stack([lined.per_word(v) for v in sums]).tobytes()
+                width = 8 * len(sums)
+                each = (measures[i : i + width] for i in range(0, len(measures), width))
+                yield from zip(lined.words, zip(each, lines.write_groups(lined), strict=True), strict=True)
+
+        table = WordTable(describe)
 
         def compute(texts: list[bytes | None]) -> list[list]:
             rows = []
-            for text in texts:
-                cut = parts(text)
+            for words in table.cut(texts):
+                measures, written = zip(*map(table.__getitem__, words), strict=True) if words else ((), ())
                 n_a, n_b, n_groups, n_best, count_sum, changed = (
-                    np.frombuffer(measures.join(cut), dtype=np.int64).reshape(-1, 6).sum(axis=0).tolist()
+                    np.frombuffer(b"".join(measures), dtype=np.int64).reshape(-1, 6).sum(axis=0).tolist()
                 )
                 if changed:
                     rows.append((0, 0, 0, 0, 0, 0, b""))
                 else:
                     # Every group ends with one link.
-                    rows.append((n_a, n_b, n_groups, n_groups, n_best, count_sum, written.join(cut)[:-1]))
+                    rows.append((n_a, n_b, n_groups, n_groups, n_best, count_sum, b"".join(written)[:-1]))
             return list(zip(*rows, strict=True))
 
         return compute
