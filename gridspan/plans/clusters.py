@@ -55,9 +55,13 @@ def cluster_shapes(vectors: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
     The vectors (one per connection) are checkpointed first, so the
     iterations of k-means re-read them instead of re-running the pattern
-    pipeline from the raw reads.
+    pipeline from the raw reads.  With fewer vectors than ``k`` there is a cluster
+    for each; one vector, which has nothing to be compared with, is cluster 0.
     """
     stored = cut_lineage(vectors)
+    k = min(k, stored.count())
+    if k < 2:
+        return stored.withColumn("cluster", F.lit(0))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(stored)
     return model.transform(stored)
 

@@ -125,11 +125,11 @@ def net_load_of(readings: DataFrame, registry: DataFrame, generation: DataFrame)
     )
 
 
-def _plan_rates(rates: DataFrame, plan: str) -> DataFrame:
+def plan_rates_of(rates: DataFrame, plan: str) -> DataFrame:
     return rates.where(F.col("plan_id") == plan).select("is_weekend", "period", "rate_kwh")
 
 
-def _node_prices(prices: DataFrame, node: str) -> DataFrame:
+def node_prices_of(prices: DataFrame, node: str) -> DataFrame:
     return prices.where(F.col("node") == node).select("trading_date", "period", "price_mwh")
 
 
@@ -242,8 +242,8 @@ class SolarInputs:
     def measured(self, generation: DataFrame, plan=DEFAULT_PLAN, node=DEFAULT_NODE) -> DataFrame:
         return measured_intervals(
             self.intervals(generation),
-            _plan_rates(self.rates, plan),
-            _node_prices(self.prices, node),
+            plan_rates_of(self.rates, plan),
+            node_prices_of(self.prices, node),
             self.carbon,
         )
 
@@ -280,7 +280,7 @@ def solar_billing(
     """Half-hourly baseline cost, cost with solar and export revenue."""
     s = SolarInputs(RawTables(spark, data_dir))
     billed = billing_of(
-        s.intervals(s.generation(scenarios)), _plan_rates(s.rates, plan), _node_prices(s.prices, node)
+        s.intervals(s.generation(scenarios)), plan_rates_of(s.rates, plan), node_prices_of(s.prices, node)
     )
     return billed.select(
         *INTERVAL_KEY, "rate_kwh", "price_mwh", "baseline_cost", "solar_cost", "export_revenue"

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from gridspan.plans import clusters, forecast
 
@@ -70,3 +71,11 @@ def test_clusters_group_by_shape(spark):
     assert len(by_shape["am"]) == 1 and len(by_shape["pm"]) == 1 and by_shape["am"] != by_shape["pm"]
     peaks = {r["icp"]: r["peak_period"] for r in out}
     assert all(v in (13, 14, 15, 16, 17, 18, 19) for k, v in peaks.items() if k.endswith("am"))
+
+
+@pytest.mark.parametrize("connections", [0, 1, 3])
+def test_fewer_connections_than_clusters(spark, connections):
+    rows = [(f"c{i}", "high", False, p, 1.0 + (p == 10 * i + 5)) for i in range(connections) for p in range(1, 49)]
+    pattern = spark.createDataFrame(rows, "icp string, season string, is_weekend boolean, period int, pattern_kwh double")
+    out = clusters.cluster_shapes(clusters.shape_vectors(pattern), k=4).collect()
+    assert len({r["cluster"] for r in out}) == len(out) == connections
