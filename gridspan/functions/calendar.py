@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gridspan.functions._util import as_col
 
+#: Periods of the longest day, when clocks go back.
+LONGEST_DAY = 50
+
 # High season runs May to October; the rest of the year is low season.
 HIGH_SEASON_MONTHS = (5, 6, 7, 8, 9, 10)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import floor_zero, format_measure, is_weekend, round_half_even
+from gridspan.operators.timeseries import day_slice
 from gridspan.plans.grid import daily_median_of
 from gridspan.plans.ingest import (
     long_carbon,
@@ -421,6 +422,49 @@ def solar_day_detail(
     )
 
 
+def day_parts(
+    intervals: DataFrame, readings: DataFrame, registry: DataFrame, yields: DataFrame, scenarios: DataFrame
+) -> DataFrame:
+    """The load of every meter and the generation of every array behind solar ``intervals``.
+
+    One row per interval and connection with a reading ('meter') or array of the
+    scenario ('array'); nulls are kept.  Each kind sums up to the interval's load or
+    generation.
+    """
+    keys = intervals.select(*INTERVAL_KEY)
+    load = readings.join(registry.select("icp", "site_id"), "icp").withColumnRenamed("read_date", "trading_date")
+    meters = keys.join(load, ["site_id", "trading_date", "period"]).select(
+        *INTERVAL_KEY, F.lit("meter").alias("part"), F.col("icp").alias("source"), "kwh"
+    )
+    sizes = scenarios.groupBy("scenario_id", "array").agg(F.sum("size").alias("size"))
+    arrays = (
+        keys.join(site_locations(registry), "site_id")
+        .join(F.broadcast(sizes), "scenario_id")
+        .join(yields, ["station", "array", "trading_date", "period"])
+        .select(
+            *INTERVAL_KEY,
+            F.lit("array").alias("part"),
+            F.col("array").alias("source"),
+            (F.col("unit_yield") * F.col("size")).alias("kwh"),
+        )
+    )
+    return meters.unionByName(arrays)
+
+
+def solar_meter_day_detail(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, scenarios=DEFAULT_SCENARIOS
+) -> DataFrame:
+    """One day of each solar site by half-hour, split into meters and arrays.
+
+    Without a ``day`` it is each site and scenario's first one with solar intervals.
+    """
+    s = SolarInputs(RawTables(spark, data_dir), day, day)
+    intervals = s.intervals(s.generation(scenarios))
+    if day is None:
+        intervals = day_slice(intervals, "earliest", ["site_id", "scenario_id"])
+    return day_parts(intervals, s.readings, s.registry, s.yields, scenario_table(spark, scenarios))
+
+
 def solar_size_sweep(
     spark: SparkSession,
     data_dir: str,

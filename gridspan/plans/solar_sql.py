@@ -203,3 +203,17 @@ SELECT *, CASE WHEN generation_kwh <> 0 THEN self_used_kwh / generation_kwh END
           CASE WHEN load_kwh <> 0 THEN self_used_kwh / load_kwh END AS self_sufficiency_share
 FROM s
 """
+
+SOLAR_METER_DAY_DETAIL_SQL = f"""
+WITH {RESOLVED_READINGS_CTE}, {generation_cte(DEFAULT_SCENARIOS_VALUES)}{NET_LOAD_TAIL},
+chosen AS (
+  SELECT site_id, scenario_id, trading_date, period FROM intervals
+  QUALIFY trading_date = min(trading_date) OVER (PARTITION BY site_id, scenario_id))
+SELECT c.*, 'meter' AS part, r.icp AS source, r.kwh
+FROM chosen c JOIN icp_registry g ON g.site_id = c.site_id
+JOIN readings r ON r.icp = g.icp AND r.read_date = c.trading_date AND r.period = c.period
+UNION ALL
+SELECT c.*, 'array', s.arr, y.unit_yield * s.size
+FROM chosen c JOIN locations l ON l.site_id = c.site_id JOIN scen s ON s.scenario_id = c.scenario_id
+JOIN yields y ON y.station = l.station AND y.arr = s.arr AND y.trading_date = c.trading_date AND y.period = c.period
+"""

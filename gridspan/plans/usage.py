@@ -446,6 +446,46 @@ def usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("icp", "obs_date", "daily_kwh", "tmin_c", "tavg_c", "tmax_c")
 
 
+def weather_response_of(days: DataFrame, normals: DataFrame) -> DataFrame:
+    """How each connection's daily energy follows the temperature, and its use at a normal one.
+
+    ``days`` has icp, daily_kwh and tavg_c; a day counts if both are known.
+    ``normals`` has normal_tavg_c per icp.  The straight line needs three days and two
+    different temperatures; without them its columns are null.
+    """
+    energy, warmth = F.col("daily_kwh"), F.col("tavg_c")
+    both = energy.isNotNull() & warmth.isNotNull()
+    x, y = F.when(both, warmth), F.when(both, energy)
+    fitted = days.groupBy("icp").agg(
+        F.count(x).alias("days"),
+        F.avg(y).alias("mean_daily_kwh"),
+        F.avg(x).alias("_mean_x"),
+        ((F.count(x) >= 3) & (F.min(x) < F.max(x))).alias("_line"),
+        (F.min(y) < F.max(y)).alias("_varied"),
+        F.covar_pop(y, x).alias("_covariance"),
+        F.var_pop(x).alias("_var_x"),
+        F.var_pop(y).alias("_var_y"),
+    )
+    slope = F.when(F.col("_line"), F.try_divide("_covariance", "_var_x"))
+    return fitted.join(normals, "icp", "left").select(
+        "icp",
+        "days",
+        "mean_daily_kwh",
+        slope.alias("kwh_per_degree"),
+        F.when(F.col("_line") & F.col("_varied"), F.try_divide(slope * F.col("_covariance"), "_var_y")).alias("r_squared"),
+        "normal_tavg_c",
+        (F.col("mean_daily_kwh") + slope * (F.col("normal_tavg_c") - F.col("_mean_x"))).alias("normal_daily_kwh"),
+    )
+
+
+def weather_normalised_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy per degree, and at the long-run mean temperature of each connection's station."""
+    t = RawTables(spark, data_dir)
+    stations = daily_weather(t.weather_lines).rows.groupBy("station").agg(F.avg("tavg_c").alias("normal_tavg_c"))
+    normals = t.icp_registry.select("icp", "station").join(stations, "station").select("icp", "normal_tavg_c")
+    return weather_response_of(usage_with_weather(spark, data_dir), normals)
+
+
 def usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust LOWESS trend of each connection's trailing-year daily energy."""
     usage = daily_usage_of(_readings(RawTables(spark, data_dir))).select(

@@ -258,6 +258,28 @@ LEFT JOIN weather w ON w.station = d.station AND w.obs_date = d.obs_date
 WHERE u.icp IS NOT NULL OR w.station IS NOT NULL
 """
 
+WEATHER_NORMALISED_USAGE_SQL = f"""
+WITH daily AS ({USAGE_WITH_WEATHER_SQL}), {WEATHER_LINES_CTE},
+normals AS (
+  SELECT station, avg(tavg) AS normal_tavg_c FROM (
+    SELECT station, obs_date,
+           round_even(coalesce((avg(tmax_c) + avg(tmin_c)) / 2, avg(tmax_c), avg(tmin_c)) * 100, 0) / 100 AS tavg
+    FROM weather_data GROUP BY station, obs_date)
+  GROUP BY station),
+lines AS (
+  SELECT icp, count(*) FILTER (WHERE daily_kwh IS NOT NULL AND tavg_c IS NOT NULL) AS days,
+         avg(daily_kwh) FILTER (WHERE tavg_c IS NOT NULL) AS mean_daily_kwh,
+         count(DISTINCT tavg_c) FILTER (WHERE daily_kwh IS NOT NULL) AS warmths,
+         count(DISTINCT daily_kwh) FILTER (WHERE tavg_c IS NOT NULL) AS energies,
+         regr_slope(daily_kwh, tavg_c) AS slope, regr_intercept(daily_kwh, tavg_c) AS start,
+         regr_r2(daily_kwh, tavg_c) AS r2
+  FROM daily GROUP BY icp)
+SELECT l.icp, l.days, l.mean_daily_kwh, CASE WHEN days >= 3 AND warmths > 1 THEN slope END AS kwh_per_degree,
+       CASE WHEN days >= 3 AND warmths > 1 AND energies > 1 THEN r2 END AS r_squared, n.normal_tavg_c,
+       CASE WHEN days >= 3 AND warmths > 1 THEN start + slope * n.normal_tavg_c END AS normal_daily_kwh
+FROM lines l LEFT JOIN icp_registry g ON g.icp = l.icp LEFT JOIN normals n ON n.station = g.station
+"""
+
 
 MONTHLY_PEAK_DEMAND_SQL = f"""
 WITH {RESOLVED_READINGS_CTE},

@@ -18,6 +18,7 @@ FEEDS = (
     "generation_detail",
     "carbon_intensity",
     "tariff_sheet",
+    "plan_charges",
     "weather_lines",
     "solar_yield",
     "shift_requests",
@@ -61,6 +62,10 @@ class RawTables:
     def tariff_sheet(self) -> DataFrame:
         return self.read("tariff_sheet")
 
+    @cached_property
+    def plan_charges(self) -> DataFrame:
+        return self.read("plan_charges")
+
     @cached_property
     def weather_lines(self) -> DataFrame:
         return self.read("weather_lines")

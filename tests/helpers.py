@@ -15,6 +15,7 @@ RAW_TABLES = (
     "generation_detail",
     "carbon_intensity",
     "tariff_sheet",
+    "plan_charges",
     "weather_lines",
     "solar_yield",
     "shift_requests",
