@@ -1,9 +1,7 @@
-"""Incremental jobs: keyed merges of arriving batches into stored tables.
+"""Incremental jobs: batches of late files, revisions and reloads added to stored tables.
 
-Revisions, reloads and late files replace rows by key, so these jobs keep the
-winning row per key in a stored table partitioned by month, and every batch
-rewrites only the months it touches.  The merge is idempotent (merging a batch
-that was already merged changes nothing), so a batch replayed after a failure
-or a restart yields the same table; Structured Streaming's checkpoint records
-which files were consumed.
+A batch only adds files to the months it touches; readers take the winning row of each
+key.  Rows that arrive again change nothing, so a batch replayed after a failure or a
+restart yields the same table; Structured Streaming's checkpoint records which files
+were consumed.
 """
