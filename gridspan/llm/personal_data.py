@@ -41,10 +41,11 @@ ACCOUNT_LENGTHS = {
     ).split()
 }
 ACCOUNTS = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}") for n in set(ACCOUNT_LENGTHS.values())}
-SECRET = re.compile(r"""[\w-]{0,20}["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9+/_.=-]{16,})""")
+#: From a cue word to the value that it announces.
+ASSIGNED = re.compile(r"""[\w-]{0,20}["']?\s{0,3}[:=]\s{0,3}""")
+SECRET = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 #: Behind a password cue: a value in quotes, the run up to white space, or such a run behind a quote that never closes.
 PASSWORD = re.compile(
-    r"""[\w-]{0,20}["']?\s{0,3}[:=]\s{0,3}"""
     r"""(?:"((?:\\.|[^"\\\n]){6,})"|'((?:\\.|[^'\\\n]){6,})'|(?!["'])(\S{6,})|["']([^\s"']{6,}))"""
 )
 LEAST_PASSWORD = 6
@@ -93,6 +94,8 @@ class Finder:
         self.text = text
         self.done = dict.fromkeys(KINDS, 0)
         self.run_end = 0
+        # Ends of the last runs that were no secret and no password: what starts within them is none either.
+        self.no_secret = self.no_password = 0
         self.spans: list[Span] = []
 
     def take(self, kind: str, start: int, end: int, valid: bool = True) -> None:
@@ -147,17 +150,30 @@ class Finder:
                 self.take("account", *found.span())
 
     def secret(self, at: int, length: int) -> None:
-        found = SECRET.match(self.text, at + length)
-        if found and found.start(1) >= self.done["secret"] and any("0" <= c <= "9" for c in found[1]):
-            self.take("secret", *found.span(1))
+        if not (assigned := ASSIGNED.match(self.text, at + length)):
+            return
+        start = assigned.end() + (self.text[assigned.end() : assigned.end() + 1] in ("'", '"'))
+        if start < max(self.done["secret"], self.no_secret) or not (found := SECRET.match(self.text, start)):
+            return
+        if any("0" <= c <= "9" for c in found[0]):
+            self.take("secret", *found.span())
+        else:
+            self.no_secret = found.end()
 
     def password(self, at: int, length: int) -> None:
-        if at < self.done["secret"] or not (found := PASSWORD.match(self.text, at + length)):
+        if at < self.done["secret"] or not (assigned := ASSIGNED.match(self.text, at + length)):
+            return
+        quoted = self.text[assigned.end() : assigned.end() + 1] in ("'", '"')
+        if assigned.end() < self.no_password and not quoted:
+            return
+        if not (found := PASSWORD.match(self.text, assigned.end())):
             return
         start, end = found.span(found.lastindex)
         if found.lastindex > 2:  # no closing quote
+            run_end = end
             end = start + len(found[found.lastindex].rstrip(""",.;:)]}>"'"""))
             if end - start < LEAST_PASSWORD or not NOT_A_WORD.search(self.text, start, end):
+                self.no_password = run_end
                 return
         self.take("secret", start, end)
 

@@ -1,7 +1,9 @@
 import random
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridspan.llm import fertility, language_id, licenses, nearest, personal_data, shingle_join, weak_labels
@@ -224,3 +226,18 @@ def test_few_texts_are_judged_by_larger_groups(spark):
     long = measured_texts(spark, good=0, junk=1, n_words=50_000)
     rare = measured_texts(spark, good=0, junk=1, lang="fy")
     assert kept_shares(common.union(long).union(rare)) == {False: 1.0, True: 0.0}
+
+
+@pytest.mark.parametrize("cue", ["token=", "password=", "secret:", "iban ", "a@", "+1 ", "://a:b", '"password="', "1.1.", "api_key='"])
+def test_repeated_cues_take_linear_time(cue):
+    """A megabyte of one cue; quadratic time would take hours."""
+    start = time.monotonic()
+    personal_data.find_spans(cue * (1_000_000 // len(cue)))
+    assert time.monotonic() - start < 30
+
+
+def test_secrets_behind_runs_that_are_none():
+    """The secrets are made up."""
+    text = "token=token=abcdefghijklmnop password=password=abcdef password='x1y2z3 4' token: 0123456789abcdefXY"
+    found = [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "secret"]
+    assert found == ["x1y2z3 4", "0123456789abcdefXY"]
