@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: What stands between words once a text is in lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rarest words looked up per notice.
-RARE_WORDS = 3
+RARE_WORDS = 2
 #: Words behind a phrase among which its version is looked for, as in "either version 3 of the License".
 VERSION_WITHIN = 6
 
@@ -68,13 +68,45 @@ HEADERS = (
     _header("lgpl-3", "lesser general", "version 3"),
     _header("agpl-3", "affero general", "version 3"),
 )
+#: Identifiers that stand behind "SPDX-License-Identifier:", in words, and their labels.
+IDENTIFIERS = {
+    "mit": "mit",
+    "apache 2 0": "apache-2",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
+    "lgpl 2 1": "lgpl-2.1",
+    "lgpl 3 0": "lgpl-3",
+    "agpl 3 0": "agpl-3",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "isc": "isc",
+    "mpl 2 0": "mpl-2",
+    "bsl 1 0": "boost",
+    "cc by 4 0": "cc-by",
+    "cc by sa 4 0": "cc-by-sa",
+    "cc0 1 0": "cc0",
+}
+#: Short names in one word.
+SHORT_NAMES = {"gplv2": "gpl-2", "gplv3": "gpl-3", "lgplv3": "lgpl-3", "agplv3": "agpl-3"}
+
+
+def _phrase(label: str, phrase: str) -> Notice:
+    return Notice(label, phrase, phrase)
+
+
 #: Usual notices of common licenses.
 NOTICES = (
     Notice(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
         " documentation files",
-        "permission is hereby granted free of charge",
+        "to any person obtaining a copy of this software and associated documentation files",
+    ),
+    Notice(
+        "boost",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"
+        " and accompanying documentation covered by this license",
+        "to any person or organization obtaining a copy of the software and accompanying documentation",
     ),
     Notice(
         "apache-2",
@@ -94,7 +126,11 @@ NOTICES = (
         "under the gnu lesser general public license version 3",
         "gnu lesser general public license version 3",
     ),
-    Notice("agpl-3", "under the gnu affero general public license version 3", "gnu affero general public license"),
+    Notice(
+        "agpl-3",
+        "under the gnu affero general public license version 3",
+        "gnu affero general public license version 3",
+    ),
     Notice(
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted provided that"
@@ -111,6 +147,8 @@ NOTICES = (
     Notice("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("cc0", "dedicated to the public domain under cc0 1 0", "cc0 1 0"),
+    *(_phrase(label, f"spdx license identifier {name}") for name, label in IDENTIFIERS.items()),
+    *(_phrase(label, name) for name, label in SHORT_NAMES.items()),
     *HEADERS,
 )
 
@@ -124,26 +162,25 @@ def _literals(values: list[str]) -> Column:
 
 
 def rare_words(worded: DataFrame, notices: tuple[Notice, ...], most: int = RARE_WORDS) -> dict[Notice, list[str]]:
-    """The words of each notice that fewest texts have, counted over all texts."""
-    vocabulary = sorted({w for n in notices for w in n.words})
+    """The words of each notice's phrase that fewest texts have, counted over all texts.
+
+    The phrase has to be there as a whole, so whichever of its words are looked up,
+    the same places are found: a text's labels don't depend on other texts.
+    """
+    vocabulary = sorted({w for n in notices for w in n.phrase.split()})
     found = worded.select(F.explode(F.array_intersect("_words", _literals(vocabulary))).alias("word"))
     frequency = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
-    return {n: sorted(set(n.words), key=lambda w: (frequency.get(w, 0), w))[:most] for n in notices}
+    return {n: sorted(set(n.phrase.split()), key=lambda w: (frequency.get(w, 0), w))[:most] for n in notices}
 
 
 def _alignments(notice: Notice, rare: list[str]) -> Column:
-    """Where the notice would have to start for one of its rare words to be in place, if its phrase stands there."""
-    starts = F.array_distinct(
-        F.flatten(
-            F.array(
-                *(
-                    F.transform(F.filter("_hits", _has_word(word)), _minus(place))
-                    for place, word in enumerate(notice.words)
-                    if word in rare
-                )
-            )
-        )
-    )
+    """Where the notice would have to start for its rare words to be in place, if its phrase stands there."""
+
+    def starts_for(word: str) -> Column:
+        places = (notice.phrase_at + i for i, w in enumerate(notice.phrase.split()) if w == word)
+        return F.flatten(F.array(*(F.transform(F.filter("_hits", _has_word(word)), _minus(p)) for p in places)))
+
+    starts = F.array_distinct(reduce(F.array_intersect, map(starts_for, rare)))
     phrase = notice.phrase.split()
 
     def stands(start: Column) -> Column:

@@ -241,3 +241,43 @@ def test_secrets_behind_runs_that_are_none():
     text = "token=token=abcdefghijklmnop password=password=abcdef password='x1y2z3 4' token: 0123456789abcdefXY"
     found = [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "secret"]
     assert found == ["x1y2z3 4", "0123456789abcdefXY"]
+
+
+#: Openings and names of licenses, with their labels.
+LICENSE_TEXTS = {
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "boost",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files": "mit",
+    "Permission is hereby granted, free of charge, to all": "",
+    "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: Apache-2.0": "apache-2",
+    "It is under the GPLv3.": "gpl-3",
+    "GNU Affero General Public License version 1": "",
+    "GNU Affero General Public License, version 3": "agpl-3",
+    "gplv3 gplv3 under the mit license": "gpl-3,mit",
+}
+
+
+def test_licenses_do_not_depend_on_other_texts(spark):
+    own = [(i, t) for i, t in enumerate(LICENSE_TEXTS)]
+    # Made up: texts that make other words of the notices the rarest.
+    words = sorted({w for n in licenses.NAMES + licenses.NOTICES for w in n.phrase.split()})
+    for others in ([], [w for w in words for _ in range(3)], [" ".join(words[::2])] * 20, [" ".join(words[1::2])] * 20):
+        docs = spark.createDataFrame([*own, *((1000 + i, t) for i, t in enumerate(others))], "doc_id long, text string")
+        rows = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+        assert [rows[i] for i, _ in own] == list(LICENSE_TEXTS.values())
+
+
+def test_licenses_equal_a_plain_phrase_search(spark):
+    draw = random.Random(8)
+    notices = [n for n in licenses.NAMES + licenses.NOTICES if not n.version]
+    vocabulary = [n.phrase for n in notices] + sorted({w for n in notices for w in n.phrase.split()})
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(0, 12))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in licenses.scan_licenses(docs).collect():
+        text = f" {texts[r.doc_id]} "
+        found = {n.label for n in notices if f" {n.phrase} " in text}
+        assert found <= set(r.labels.split(",")) | {""} and set(r.base_labels.split(",")) - {""} == {
+            n.label for n in licenses.NAMES if f" {n.phrase} " in text}
+        assert r.n_base == sum(len(re.findall(f"(?= {n.phrase} )", text)) for n in licenses.NAMES)
