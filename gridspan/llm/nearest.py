@@ -112,7 +112,7 @@ def build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     of it and makes the next layer.
     """
     rows = rows.sort_values("_order", kind="stable")
-    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float32)
+    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
     layers, size = [], len(vectors)
     while True:
         layers.append(link_layer(vectors[:size]).tobytes())
@@ -143,14 +143,14 @@ def nearest(
     to the smaller id.  Vectors that are null, all zeros, of another length than
     most, or hold a null or non-finite component take no part.  Equal vectors
     share one place in the graph with their smallest ids, as many as a result
-    can hold.
+    can hold.  A query that is there twice is answered once.
     """
     usable = usable_vectors(vectors)
     length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("embedding") == length["n"])
-    asked = usable_vectors(queries).where(F.size("embedding") == length["n"])
+    asked = usable_vectors(queries).where(F.size("embedding") == length["n"]).dropDuplicates(["vec_id"])
 
     same = Window.partitionBy("embedding").orderBy("vec_id")
     places = (
@@ -179,13 +179,13 @@ def nearest(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                held = np.frombuffer(row.vectors, dtype=np.float32).reshape(-1, width)
+                held = np.frombuffer(row.vectors, dtype=np.float64).reshape(-1, width)
                 layers = [np.frombuffer(t, dtype=np.int32).reshape(-1, LINKS) for t in row.layers]
                 found = []
                 for query in row.queries:
                     wanted = np.asarray(query["embedding"], dtype=np.float64)
-                    for at in search_shard(held, layers, wanted.astype(np.float32), neighbours + 1):
-                        score = float(np.sqrt(((held[at].astype(np.float64) - wanted) ** 2).sum()))
+                    for at in search_shard(held, layers, wanted, neighbours + 1):
+                        score = float(np.sqrt(((held[at] - wanted) ** 2).sum()))
                         found += [(query["vec_id"], i, score) for i in row.ids[at] if i != query["vec_id"]]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 

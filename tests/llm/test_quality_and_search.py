@@ -171,21 +171,29 @@ def test_groups_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in texts}
 
 
-def test_neighbours_against_brute_force(spark):
+@pytest.mark.parametrize("scale", [1, 1e22, 1e-25])
+def test_neighbours_against_brute_force(spark, scale):
     draw = np.random.default_rng(2)
-    vectors = draw.normal(size=(600, 8)).astype(np.float32)
+    vectors = (draw.normal(size=(600, 8)) * scale).astype(np.float32)
     vectors[100:130] = vectors[0]  # copies of a query
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(1000, None), (1001, [0.0] * 8), (1002, [float("nan")] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = nearest.nearest(table, table.where("vec_id % 100 = 0"), shard_rows=200).collect()
+    queries = table.where("vec_id % 100 = 0")
+    found = nearest.nearest(table, queries.union(queries.limit(2)), shard_rows=200).collect()
+    assert len(found) == 60
     hits = 0
     for query in range(0, 600, 100):
-        away = np.sqrt(((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1))
+        away = np.sqrt(((vectors.astype(float) - vectors[query].astype(float)) ** 2).sum(axis=1))
+        mine = sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)
+        assert [r.rank for r in mine] == list(range(1, 11))
+        assert np.allclose([r.score for r in mine], away[[r.vec_id for r in mine]], rtol=1e-12, atol=0)
+        # Nearest first, and of equally near ones the smaller id.
+        assert [(r.score, r.vec_id) for r in mine] == sorted((r.score, r.vec_id) for r in mine)
         away[query] = np.inf
-        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.lexsort((np.arange(600), away))[:10].tolist()))
-    assert len(found) == 60
+        hits += len({r.vec_id for r in mine} & set(np.lexsort((np.arange(600), away))[:10].tolist()))
     assert hits >= 54
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == list(range(100, 110))
     assert nearest.nearest(table.limit(0), table).collect() == []
 
 
