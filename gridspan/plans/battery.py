@@ -1,4 +1,4 @@
-"""Batteries that keep a charge: storing surplus solar, and deciding on a cycle before prices are known.
+"""Batteries that keep a charge: storing surplus solar, deciding on a cycle before prices are known, and choosing a site.
 
 A battery's charge depends on everything before, yet no series is walked through
 step by step.  Charging or discharging for a half-hour moves the charge by a fixed
@@ -206,3 +206,64 @@ def forecast_dispatch_of(prices: DataFrame, params: cfd.CfdParams = cfd.CfdParam
 def battery_forecast_dispatch(spark: SparkSession, data_dir: str, params: cfd.CfdParams = cfd.CfdParams()) -> DataFrame:
     """Back-test of a battery whose daily cycle is decided from earlier days' prices only."""
     return forecast_dispatch_of(resolved_prices(RawTables(spark, data_dir)), params)
+
+
+# --------------------------------------------------------------------------
+# Where a battery earns most
+# --------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class TradingBattery:
+    """A battery that moves ``cap_mwh`` per half-hour, holds ``slots`` times that and buys more than it stores."""
+
+    cap_mwh: float = 0.2
+    slots: int = 3
+    efficiency: float = 0.9
+
+
+def best_schedule_value(prices: Column, battery: TradingBattery) -> Column:
+    """Most that any schedule earns over ``prices`` in their order, from an empty battery on.
+
+    The charge is always a whole number of half-hours' energy, so it is enough to
+    keep the best earnings that lead to each of these few levels.
+    """
+    levels = range(battery.slots + 1)
+
+    def step(best: Column, price: Column) -> Column:
+        sale = price * float(battery.cap_mwh)
+        purchase = sale / float(battery.efficiency)
+
+        def reach(level: int) -> Column:
+            ways = [best[level]]
+            if level + 1 in levels:
+                ways.append(best[level + 1] + sale)
+            if level - 1 in levels:
+                ways.append(best[level - 1] - purchase)
+            return F.greatest(*ways) if len(ways) > 1 else ways[0]
+
+        return F.array(*map(reach, levels))
+
+    start = F.array(*(F.lit(0.0 if level == 0 else float("-inf")) for level in levels))
+    return F.aggregate(prices, start, step, F.array_max)
+
+
+def site_values_of(prices: DataFrame, battery: TradingBattery = TradingBattery()) -> DataFrame:
+    """Best yearly earnings of a battery at each node, and the node's rank in that year.
+
+    ``prices`` has one row per node, trading_date and period.  Unknown prices are
+    passed over, and a year with no others is worth 0.  The calendar bounds the
+    prices of a node and year, which are brought together.
+    """
+    known = F.when(F.col("price_mwh").isNotNull(), F.struct("trading_date", "period", "price_mwh"))
+    years = prices.groupBy("node", F.year("trading_date").alias("year")).agg(
+        F.array_sort(F.collect_list(known)).alias("known")
+    )
+    valued = years.select("node", "year", best_schedule_value(F.col("known.price_mwh"), battery).alias("best_value"))
+    place = F.rank().over(Window.partitionBy("year").orderBy(F.desc("best_value")))
+    return valued.withColumn("site_rank", place.cast("long"))
+
+
+def battery_site_value(spark: SparkSession, data_dir: str, battery: TradingBattery = TradingBattery()) -> DataFrame:
+    """Where to put a battery: the most it could have earned at each pricing node each year."""
+    return site_values_of(resolved_prices(RawTables(spark, data_dir)), battery)

@@ -27,6 +27,7 @@ from gridspan.functions.calendar import parse_short_date
 from gridspan.functions.periods import period_from_column_name, with_period
 from gridspan.operators.resolve import latest_per_key, split_valid
 from gridspan.session import write_table
+from gridspan.sources.files import read_meter_profiles
 from gridspan.sources.raw import RawTables
 
 # Grid fuels in stacking order, spelled as reports print them.
@@ -113,6 +114,16 @@ def ingest_interval_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("icp", "read_date", "period", "kwh")
 
 
+def import_meter_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-hourly readings from a folder of household profiles, one CSV file per connection.
+
+    A file is named ``icp<connection>.csv`` and has the columns date, period label and
+    kWh under a header.  Every line gives a row; an unknown label gives a null period.
+    """
+    lines = read_meter_profiles(spark, folder, "read_date date, label string, kwh double")
+    return with_period(lines, "label").select(F.col("meter_id").alias("icp"), "read_date", "period", "kwh")
+
+
 # --------------------------------------------------------------------------
 # Spot prices
 # --------------------------------------------------------------------------

@@ -7,7 +7,7 @@ and never infers types from a sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,18 +31,28 @@ def read_interval_csv(
     return df
 
 
+def _percent_decoded(name: Column) -> Column:
+    """The name that ``name`` encodes, or itself if it is no valid encoding."""
+    # The decoder takes a plus sign for a space; in names it is itself.
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def read_meter_profiles(
     spark: SparkSession,
     folder: str,
     schema: StructType | str,
-    pattern: str = r"^icp(.+)\.csv$",
+    pattern: str = r"(?s)^icp(.*)\.csv$",
 ) -> DataFrame:
     """Read a folder holding one CSV per meter; the meter id comes from the file name.
 
-    All meters are read by one scan; ``_metadata.file_name`` carries the id.
+    All meters are read by one scan; ``_metadata.file_name`` carries the id.  Ids may
+    hold characters that file names can't: these are percent-encoded there.  A name
+    that is no valid encoding stands for itself.
     """
     df = spark.read.schema(schema).option("header", True).csv(folder)
-    return df.withColumn("meter_id", F.regexp_extract(F.col("_metadata.file_name"), pattern, 1))
+    # Spark reports names as they stand in addresses, which encodes them once more.
+    name = F.regexp_extract(_percent_decoded(F.col("_metadata.file_name")), pattern, 1)
+    return df.withColumn("meter_id", _percent_decoded(name))
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
