@@ -338,6 +338,12 @@ def _with_year(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn("year", F.year(col))
 
 
+def store_daily_generation(gen: DataFrame) -> DataFrame:
+    """Write daily generation by fuel under its own name, by year, and return a reader of it."""
+    daily = _with_year(generation_by_fuel(gen, "day"), "trading_date")
+    return write_table(daily, "daily_generation_by_fuel", partition_by=("year",), by_name=True)
+
+
 def materialise_grid_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily and yearly grid tables; return the yearly overview.
 
@@ -356,12 +362,7 @@ def materialise_grid_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
         partition_by=("year",),
     )
     prices = resolve_prices(t.node_prices)
-    write_table(
-        _with_year(generation_by_fuel(gen, "day"), "trading_date"),
-        "daily_generation_by_fuel",
-        partition_by=("year",),
-        by_name=True,
-    )
+    store_daily_generation(gen)
     yearly_gen = write_table(generation_by_fuel(gen, "year"), "yearly_generation_by_fuel", by_name=True)
     write_table(
         _with_year(emission_rollup(carbon, gen, "day"), "trading_date"),
@@ -419,8 +420,11 @@ def extract_grid_table(
 
 
 def grid_sql_extract(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """Daily generation by fuel for one year, read back from the stored rollups."""
+    """Daily generation by fuel for one year, read back from its stored table.
+
+    Only that table is brought up to date first; the other rollups stay as they are.
+    """
     from gridspan.session import table_root
 
-    materialise_grid_rollups(spark, data_dir)
+    store_daily_generation(long_generation(RawTables(spark, data_dir).generation_detail).rows)
     return extract_grid_table(spark, table_root(spark), "daily_generation_by_fuel", year, year)
