@@ -25,12 +25,12 @@ def test_jobs_stay_in_the_jvm(spark, small_dir):
 
 
 def test_reading_resolution_combines_then_clusters(spark, small_dir):
-    """Copies are combined map-side, then one clustering by (icp, read_date)
-    serves the winners, the per-period sum and the daily totals, without a sort."""
+    """One clustering by (icp, read_date) serves the copies, the winners, the
+    per-period sum and the daily totals, without a sort."""
     readings = ingest.resolve_readings(RawTables(spark, small_dir).interval_reads).rows
     plan = _plan(usage.day_totals(readings))
     exchanges = re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)
-    assert len(exchanges) == 2
+    assert len(exchanges) == 1
     assert "hashpartitioning(icp#" in plan and "SortAggregate" not in plan
 
 
