@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -113,12 +113,12 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     over them from the rarest.
     """
     grams = sets.select("doc_id", F.explode("lowest").alias("gram"))
-    frequency = grams.groupBy("gram").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    # Counted beside the rows, so the n-grams are shuffled once.
+    common = grams.withColumn("_n", F.count("*").over(Window.partitionBy("gram"))).where(F.col("_n") > 1)
     # Both of two similar sets show this many common n-grams among their lowest.
     needed = F.least(F.lit(SHARED), least_size(least_size(F.col("n_shingles"), percent), percent))
     ordered = (
-        grams.join(frequency, "gram")
-        .groupBy("doc_id")
+        common.groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("_n", "gram"))).alias("_grams"))
         .join(sets.select("doc_id", "n_shingles", "folded"), "doc_id")
         .withColumns({"shared": F.size("_grams"), "_needed": needed})
@@ -173,8 +173,13 @@ def _pairs(met: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_not_too_far("_a", "_b", "parity", BITS, percent)).select("a", "b")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose whole sets are similar enough."""
+def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose whole sets are similar enough.
+
+    Only the texts that occur in a pair are stored and shuffled.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = cut_lineage(only(docs, cut_lineage(ids)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(words)
@@ -226,28 +231,26 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, text: str
     sets = only(sketched.where(F.col("checksum").isNotNull()), cut_lineage(copies), "left_anti")
     met = cut_lineage(prefixes(sets, percent))
     members = met.select("doc_id").distinct()
-    texts = cut_lineage(only(docs, members))
     maps = cut_lineage(only(sketched.select("doc_id", "n_shingles", "parity"), members).dropDuplicates(["doc_id"]))
 
     # Everyone who meets in an n-gram is compared with the smallest id there.
-    hubs = met.groupBy("gram").agg(F.min_by(F.struct(*met.columns), "doc_id").alias("b")).select("b.*")
-    with_hub = met.alias("a").join(hubs.alias("b"), (F.col("a.gram") == F.col("b.gram")) & _may_be_similar(percent))
-    pairs = cut_lineage(_pairs(with_hub, maps, percent))
-    links = cut_lineage(_verify(pairs, texts, words, percent))
+    same_gram = Window.partitionBy("gram")
+    member = F.struct(*met.columns)
+    with_hub = met.select(member.alias("a"), F.min_by(member, "doc_id").over(same_gram).alias("b"))
+    pairs = cut_lineage(_pairs(with_hub.where(_may_be_similar(percent)), maps, percent))
+    links = cut_lineage(_verify(pairs, docs, words, percent))
     joined = connected_components(links)
 
     # Those who meet but are still in different groups are compared with each other.
     grouped = met.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    grouped = cut_lineage(
-        grouped.join(mixed.where(F.col("_low") < F.col("_high")).select("gram"), "gram", "left_semi")
-    )
+    ends = {"_low": F.min("component").over(same_gram), "_high": F.max("component").over(same_gram)}
+    grouped = cut_lineage(grouped.withColumns(ends).where(F.col("_low") < F.col("_high")).drop(*ends))
     elsewhere = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
     across = grouped.alias("a").join(grouped.alias("b"), elsewhere & _may_be_similar(percent))
-    rest = _pairs(across, maps, percent).join(pairs, ["a", "b"], "left_anti")
-    more = cut_lineage(_verify(rest, texts, words, percent))
+    rest = cut_lineage(_pairs(across, maps, percent).join(pairs, ["a", "b"], "left_anti"))
+    more = cut_lineage(_verify(rest, docs, words, percent))
     if not more.isEmpty():
         joined = connected_components(
             joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more)

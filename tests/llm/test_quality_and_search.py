@@ -171,6 +171,12 @@ def test_groups_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_ngrams_are_shuffled_once(spark):
+    sets = spark.createDataFrame([], "doc_id long, n_shingles long, lowest array<long>, folded array<long>")
+    plan = shingle_join.prefixes(sets, 90)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(gram#", plan)) == 1
+
+
 @pytest.mark.parametrize("scale", [1, 1e22, 1e-25])
 def test_neighbours_against_brute_force(spark, scale):
     draw = np.random.default_rng(2)
