@@ -167,7 +167,7 @@ def pack(pieces: DataFrame, order: Sequence[str], capacity: int = CAPACITY) -> D
     return ranked.withColumn("_at", place("length", "_rank")).select(*columns, "_at.sequence_id", "_at.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def place_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Place of every document piece in the packed sequences, with a checksum of its ids.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
@@ -180,6 +180,32 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     )
 
 
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """The packed sequences: every document piece with its token ids and its place.
+
+    Adds ``ids`` (little-endian unsigned 32-bit integers) to the columns of
+    ``place_documents``; the ids of a sequence's pieces, joined by offset, fill
+    it without gaps.  The documents are read and encoded twice, so that ids are
+    neither stored nor moved before their place is known.
+    """
+    same = ["start", "length", "ids_crc32"]
+    key = F.struct("doc_id", "piece").alias("_key")  # equal even if the id is null
+    places = (
+        place_documents(docs, tokenizer, capacity)
+        .groupBy(key)
+        .agg(F.array_sort(F.collect_list(F.struct(*same, "sequence_id", "offset"))).alias("_places"))
+    )
+    # Pieces of repeated ids take their places in the same order.
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy(*same))
+    pieces = cut_documents(docs, tokenizer, capacity).select("*", F.crc32("ids").alias("ids_crc32"), key)
+    return (
+        pieces.withColumn("_nth", nth)
+        .join(places, "_key")
+        .withColumn("_at", F.get("_places", F.col("_nth") - 1))
+        .select("doc_id", "piece", *same, "_at.sequence_id", "_at.offset", "ids")
+    )
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents of a corpus packed into sequences of 1024 tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return place_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -43,6 +43,17 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert max(ends.values()) <= packing.CAPACITY
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    docs = odd_documents(spark)
+    others = docs.selectExpr("cast(null as long) as doc_id", "text", "lang", "n_words", "spans")
+    placed = packing.pack_documents(docs.union(docs).union(others)).collect()
+    assert all(len(p.ids) == 4 * p.length and zlib.crc32(p.ids) == p.ids_crc32 for p in placed)
+    assert len({(p.sequence_id, p.offset) for p in placed}) == len(placed)
+    library = Tokenizer.from_file(tokenizer_path(packing.VOCABULARY))
+    sizes = [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for t in ODD_TEXTS]
+    assert sum(p.length for p in placed) == 3 * sum(sizes)
+
+
 def test_plan_places_every_piece_in_few_bins():
     counts = {700: 3, 324: 3, 500: 2, 24: 2, 1024: 5}
     plan = packing.plan_bins(counts, 1024)
