@@ -58,7 +58,7 @@ class PrefixEncoder:
                 self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
         # Few pairs of tokens make up most borders.
-        self.fits = lru_cache(maxsize=1 << 19)(self.may_follow)
+        self.fits = lru_cache(maxsize=1 << 17)(self.may_follow)
 
     def may_follow(self, first: int, second: int, before: int = NEVER) -> bool:
         """Whether no merge earlier than ``before`` crosses the border between two tokens.
@@ -107,8 +107,8 @@ class TextCodec:
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.names = {i: t.encode() for t, i in tokenizer_json(path)["model"]["vocab"].items()}
         self.names |= {i: t.encode() for t, i in self.added.items()}
-        self.words = WordCache(self._word_ids, limit=600_000)
-        self.cells = WordCache(self._cell_ids, limit=1_000_000)
+        self.words = WordCache(self._word_ids, limit=200_000)
+        self.cells = WordCache(self._cell_ids, limit=300_000)
 
     def _word_ids(self, word: bytes) -> bytes:
         return array("I", self.encoder.encode(word.decode())).tobytes()
