@@ -86,22 +86,25 @@ def single_array_generation(yields: DataFrame, size: float) -> DataFrame:
     )
 
 
-def site_load(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per site, date and period: summed kWh of its connections, null if any is null."""
-    sites = registry.select("icp", "site_id")
-    agg = readings.join(sites, "icp").groupBy("site_id", "read_date", "period").agg(
+def _load_per(readings: DataFrame, site: list[str]) -> DataFrame:
+    agg = readings.groupBy(*site, "read_date", "period").agg(
         F.sum("kwh").alias("_kwh"),
         F.count(F.lit(1)).alias("_rows"),
         F.count("kwh").alias("_values"),
     )
     return agg.select(
-        "site_id",
+        *site,
         F.col("read_date").alias("trading_date"),
         "period",
         F.when(F.col("_values") == F.col("_rows"), F.col("_kwh")).alias("load_kwh"),
     )
 
 
+def site_load(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per site, date and period: summed kWh of its connections, null if any is null."""
+    return _load_per(readings.join(registry.select("icp", "site_id"), "icp"), ["site_id"])
+
+
 def site_locations(registry: DataFrame) -> DataFrame:
     """Each site's location: the smallest station among its connections."""
     return (
@@ -111,10 +114,43 @@ def site_locations(registry: DataFrame) -> DataFrame:
     )
 
 
+def generation_days(generation: DataFrame) -> DataFrame:
+    """Per location and date, a map from period to the generation of every scenario."""
+    day = ["station", "trading_date"]
+    periods = generation.repartition(*day).groupBy(*day, "period").agg(
+        F.collect_list(F.struct("scenario_id", "generation_kwh")).alias("generated")
+    )
+    by_period = F.map_from_entries(F.collect_list(F.struct("period", "generated")))
+    return periods.groupBy(*day).agg(by_period.alias("by_period"))
+
+
 def net_load_of(readings: DataFrame, registry: DataFrame, generation: DataFrame) -> DataFrame:
-    """Solar intervals: load, generation and net per site, scenario, date and period."""
-    load = site_load(readings, registry).join(site_locations(registry), "site_id")
-    joined = load.join(generation, ["station", "trading_date", "period"])
+    """Solar intervals: load, generation and net per site, scenario, date and period.
+
+    Readings are shuffled once, by location and date.  That serves the sum over a
+    site's connections, the join with the location's generation and daily totals.
+    Whole days are joined, which hold at most 50 periods.
+    """
+    places = registry.select("icp", "site_id").join(site_locations(registry), "site_id")
+    located = readings.join(places, "icp").repartition("station", "read_date")
+    days = _load_per(located, ["site_id", "station"]).groupBy("site_id", "station", "trading_date").agg(
+        F.collect_list(F.struct("period", "load_kwh")).alias("loads")
+    )
+
+    def in_scenarios(load):
+        return F.transform(
+            F.coalesce(F.col("by_period")[load["period"]], F.array()),
+            lambda g: F.struct(
+                load["period"].alias("period"),
+                load["load_kwh"].alias("load_kwh"),
+                g["scenario_id"].alias("scenario_id"),
+                g["generation_kwh"].alias("generation_kwh"),
+            ),
+        )
+
+    joined = days.join(generation_days(generation), ["station", "trading_date"]).select(
+        "site_id", "trading_date", F.inline(F.flatten(F.transform("loads", in_scenarios)))
+    )
     return joined.select(
         "site_id",
         "scenario_id",
@@ -138,11 +174,12 @@ def billing_of(intervals: DataFrame, plan_rates: DataFrame, node_prices: DataFra
     """Per interval with a rate and a price: baseline cost, cost with solar, export revenue.
 
     The floor applies to money: importing at a negative spot price earns revenue.
+    ``node_prices`` are one node's, so the calendar bounds them.
     """
     joined = (
         intervals.withColumn("is_weekend", is_weekend("trading_date"))
         .join(F.broadcast(plan_rates), ["is_weekend", "period"])
-        .join(node_prices, ["trading_date", "period"])
+        .join(F.broadcast(node_prices), ["trading_date", "period"])
     )
     return joined.withColumns(
         {

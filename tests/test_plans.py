@@ -34,6 +34,32 @@ def test_reading_resolution_combines_then_clusters(spark, small_dir):
     assert "hashpartitioning(icp#" in plan and "SortAggregate" not in plan
 
 
+def test_solar_intervals_shuffle_days_not_halfhours(spark):
+    """Readings meet their location's generation by date, and one node's prices come to them."""
+    day, threshold = dt.date(2022, 3, 2), "spark.sql.autoBroadcastJoinThreshold"
+    readings = spark.createDataFrame(
+        [("a", day, 1, 5.0), ("b", day, 1, 2.0), ("a", day, 2, 1.0), ("b", day, 2, None), ("a", day, 3, 4.0)],
+        "icp string, read_date date, period int, kwh double",
+    )
+    registry = spark.createDataFrame([("a", 1, 7), ("b", 1, None)], "icp string, site_id int, station int")
+    generation = spark.createDataFrame(
+        [(7, "s", day, 1, 3.0), (7, "t", day, 1, None), (7, "s", day, 2, 2.0), (7, "s", day, 4, 2.0), (8, "s", day, 3, 9.0)],
+        "station int, scenario_id string, trading_date date, period int, generation_kwh double",
+    )
+    rates = spark.createDataFrame([(False, 1, 0.25)], "is_weekend boolean, period int, rate_kwh double")
+    prices = spark.createDataFrame([(day, 1, 100.0)], "trading_date date, period int, price_mwh double")
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        intervals = solar.net_load_of(readings, registry, generation)
+        plan = _plan(solar.billing_of(intervals, rates, prices))
+        rows = {(r["scenario_id"], r["period"]): (r["load_kwh"], r["generation_kwh"], r["net_kwh"]) for r in intervals.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert not re.search(r"hashpartitioning\([^)]*period#", plan)
+    assert rows == {("s", 1): (7.0, 3.0, 4.0), ("t", 1): (7.0, None, None), ("s", 2): (None, 2.0, None)}
+
+
 def test_patterns_and_quality_scan_the_reads_once(spark, small_dir):
     for job in (usage.load_pattern, usage.cheapest_plan, quality.interval_read_quality):
         plan = _plan(job(spark, small_dir))
