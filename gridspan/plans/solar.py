@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import floor_zero, format_measure, is_weekend, round_half_even
-from gridspan.operators.timeseries import day_slice
+from gridspan.operators.timeseries import day_slice, keep_days
 from gridspan.plans.grid import daily_median_of
 from gridspan.plans.ingest import (
     long_carbon,
+    parse_interval_reads,
+    read_halfhours,
     resolve_prices,
     resolve_readings,
     solar_yields,
@@ -466,10 +468,12 @@ def day_parts(
 
     One row per interval and connection with a reading ('meter') or array of the
     scenario ('array'); nulls are kept.  Each kind sums up to the interval's load or
-    generation.
+    generation.  Readings of other days are left out first, where they lie.
     """
     keys = intervals.select(*INTERVAL_KEY)
-    load = readings.join(registry.select("icp", "site_id"), "icp").withColumnRenamed("read_date", "trading_date")
+    connections = registry.select("icp", "site_id")
+    days = keys.select("site_id", F.col("trading_date").alias("read_date")).distinct().join(connections, "site_id")
+    load = keep_days(readings, days, ["icp"]).join(connections, "icp").withColumnRenamed("read_date", "trading_date")
     meters = keys.join(load, ["site_id", "trading_date", "period"]).select(
         *INTERVAL_KEY, F.lit("meter").alias("part"), F.col("icp").alias("source"), "kwh"
     )
@@ -496,9 +500,14 @@ def solar_meter_day_detail(
     Without a ``day`` it is each site and scenario's first one with solar intervals.
     """
     s = SolarInputs(RawTables(spark, data_dir), day, day)
-    intervals = s.intervals(s.generation(scenarios))
+    generation = s.generation(scenarios)
     if day is None:
-        intervals = day_slice(intervals, "earliest", ["site_id", "scenario_id"])
+        # The half-hours that were read tell the day, so only its readings are needed in full.
+        halfhours = read_halfhours(parse_interval_reads(s.t.interval_reads).rows)
+        found = net_load_of(halfhours.withColumn("kwh", F.lit(None).cast("double")), s.registry, generation)
+        intervals = day_slice(found, "earliest", ["site_id", "scenario_id"])
+    else:
+        intervals = s.intervals(generation)
     return day_parts(intervals, s.readings, s.registry, s.yields, scenario_table(spark, scenarios))
 
 
