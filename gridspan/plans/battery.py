@@ -10,6 +10,7 @@ themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ from gridspan.plans.solar import (
 from gridspan.sources.raw import RawTables
 
 SERIES = ["site_id", "scenario_id"]
+BILLED = ["net_kwh", "rate_kwh", "price_mwh"]
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,11 @@ class SiteBattery:
         return F.least(F.greatest(charge, F.lit(0.0)), F.lit(float(self.capacity_kwh)))
 
 
-def day_move(halfhours: Column, battery: SiteBattery) -> Column:
+def day_move(net_kwh: Column, battery: SiteBattery) -> Column:
     """What a day does to the charge: add ``shift``, but stay from ``low`` to ``high``."""
 
-    def step(so_far: Column, halfhour: Column) -> Column:
-        net = F.coalesce(halfhour["net_kwh"], F.lit(0.0))
+    def step(so_far: Column, net: Column) -> Column:
+        net = F.coalesce(net, F.lit(0.0))
         limit = F.lit(float(battery.limit_kwh))
         shift = F.when(net < 0, F.least(-net, limit) * battery.efficiency).otherwise(-F.least(net, limit))
         return F.struct(
@@ -60,7 +62,7 @@ def day_move(halfhours: Column, battery: SiteBattery) -> Column:
     nothing = F.struct(
         F.lit(0.0).alias("shift"), F.lit(0.0).alias("low"), F.lit(float(battery.capacity_kwh)).alias("high")
     )
-    return F.aggregate(halfhours, nothing, step)
+    return F.aggregate(net_kwh, nothing, step)
 
 
 def charge_at_starts(moves: Column) -> Column:
@@ -98,30 +100,36 @@ def settle_day(halfhours: Column, start: Column, battery: SiteBattery) -> Column
     return F.aggregate(halfhours, F.struct(start.alias("charge"), *(F.lit(0.0).alias(s) for s in sums)), step)
 
 
-def battery_savings_of(billed: DataFrame, battery: SiteBattery = SiteBattery()) -> DataFrame:
+def battery_savings_of(
+    billed: DataFrame, battery: SiteBattery = SiteBattery(), located: Sequence[str] = ()
+) -> DataFrame:
     """Yearly energy through the battery and saving per site and scenario.
 
     ``billed`` has one row per site_id, scenario_id, trading_date and period with
-    net_kwh, rate_kwh and price_mwh.  All rows of a series are brought together once
-    and stay there; their number is bounded by the calendar.
+    net_kwh, rate_kwh and price_mwh.  Each day becomes one row with a list per
+    measure, which compresses far better than its half-hours.  All days of a series
+    are then brought together once and stay there; the calendar bounds their number.
+    ``located`` names columns that a site has one value of; if rows lie together by
+    these and the date, days are made up where they lie.
     """
-    halfhour = F.struct("period", "net_kwh", "rate_kwh", "price_mwh")
+    halfhours = F.array_sort(F.collect_list(F.struct("period", *BILLED)))
     days = (
-        billed.repartition(*SERIES)
-        .groupBy(*SERIES, "trading_date")
-        .agg(F.array_sort(F.collect_list(halfhour)).alias("halfhours"))
-        .withColumn("move", day_move(F.col("halfhours"), battery))
+        billed.groupBy(*SERIES, *located, "trading_date")
+        .agg(halfhours.alias("halfhours"))
+        .select(*SERIES, "trading_date", *(F.col("halfhours")[c].alias(c) for c in BILLED))
+        .repartition(*SERIES)
+        .withColumn("move", day_move(F.col("net_kwh"), battery))
     )
     series = days.groupBy(*SERIES).agg(
-        F.array_sort(F.collect_list(F.struct("trading_date", "move", "halfhours"))).alias("days")
+        F.array_sort(F.collect_list(F.struct("trading_date", "move", *BILLED))).alias("days")
     )
     started = series.withColumn("start", charge_at_starts(F.col("days.move"))).select(
-        *SERIES, F.inline(F.arrays_zip(F.col("days.trading_date"), F.col("days.halfhours"), "start"))
+        *SERIES, F.inline(F.arrays_zip(*(F.col(f"days.{c}") for c in ["trading_date", *BILLED]), "start"))
     )
     settled = started.where(F.col("trading_date").isNotNull()).select(
         *SERIES,
         F.year("trading_date").alias("year"),
-        settle_day(F.col("halfhours"), F.col("start"), battery).alias("day"),
+        settle_day(F.arrays_zip(*BILLED), F.col("start"), battery).alias("day"),
     )
     sums = ("charged_kwh", "discharged_kwh", "cost_without", "cost_with")
     yearly = settled.groupBy(*SERIES, "year").agg(*(F.sum(f"day.{s}").alias(s) for s in sums))
@@ -139,7 +147,8 @@ def solar_battery_savings(
     """What a battery that keeps surplus solar for later load saves each site per year."""
     s = SolarInputs(RawTables(spark, data_dir))
     intervals = s.intervals(s.generation(scenarios))
-    return battery_savings_of(billing_of(intervals, plan_rates_of(s.rates, plan), node_prices_of(s.prices, node)), battery)
+    billed = billing_of(intervals, plan_rates_of(s.rates, plan), node_prices_of(s.prices, node))
+    return battery_savings_of(billed, battery, located=["station"])
 
 
 # --------------------------------------------------------------------------

@@ -129,6 +129,8 @@ def generation_days(generation: DataFrame) -> DataFrame:
 def net_load_of(readings: DataFrame, registry: DataFrame, generation: DataFrame) -> DataFrame:
     """Solar intervals: load, generation and net per site, scenario, date and period.
 
+    The site's location comes last; days lie together by location and date.
+
     Readings are shuffled once, by location and date.  That serves the sum over a
     site's connections, the join with the location's generation and daily totals.
     Whole days are joined, which hold at most 50 periods.
@@ -151,7 +153,7 @@ def net_load_of(readings: DataFrame, registry: DataFrame, generation: DataFrame)
         )
 
     joined = days.join(generation_days(generation), ["station", "trading_date"]).select(
-        "site_id", "trading_date", F.inline(F.flatten(F.transform("loads", in_scenarios)))
+        "site_id", "station", "trading_date", F.inline(F.flatten(F.transform("loads", in_scenarios)))
     )
     return joined.select(
         "site_id",
@@ -161,6 +163,7 @@ def net_load_of(readings: DataFrame, registry: DataFrame, generation: DataFrame)
         "load_kwh",
         "generation_kwh",
         (F.col("load_kwh") - F.col("generation_kwh")).alias("net_kwh"),
+        "station",
     )
 
 
@@ -307,7 +310,7 @@ def solar_generation(spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENA
 def net_load(spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENARIOS) -> DataFrame:
     """Half-hourly net load per site and scenario; negative is export."""
     s = SolarInputs(RawTables(spark, data_dir))
-    return s.intervals(s.generation(scenarios))
+    return s.intervals(s.generation(scenarios)).drop("station")
 
 
 def solar_billing(

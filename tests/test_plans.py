@@ -5,7 +5,7 @@ import datetime as dt
 import io
 import re
 
-from gridspan.plans import cfd, completion, grid, ingest, quality, solar, usage
+from gridspan.plans import battery, cfd, completion, grid, ingest, quality, solar, usage
 from gridspan.sources.raw import RawTables
 
 
@@ -74,6 +74,12 @@ def test_meter_day_reads_energy_once(spark, small_dir):
     assert len(schemas) > 1 and sum("kwh:" in schema for schema in schemas) == 1
 
 
+def test_battery_series_gather_days_not_halfhours(spark, small_dir):
+    plan = _plan(battery.solar_battery_savings(spark, small_dir))
+    gathered = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(site_id#\d+L, scenario_id#", plan)
+    assert gathered and not any("period#" in columns for columns in gathered)
+
+
 def test_patterns_and_quality_scan_the_reads_once(spark, small_dir):
     for job in (usage.load_pattern, usage.cheapest_plan, quality.interval_read_quality):
         plan = _plan(job(spark, small_dir))
