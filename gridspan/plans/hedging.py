@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.plans.cfd import CfdParams
-from gridspan.plans.ingest import resolve_readings, resolved_prices
+from gridspan.plans.ingest import readings_at_nodes, resolved_prices, with_spot_price
 from gridspan.sources.raw import RawTables
 
 #: Energy in MWh that a contract of 1 kW settles per day.
 MWH_PER_KW_DAY = 24 / 1000
 
 
-def daily_spot_costs(readings: DataFrame, registry: DataFrame, prices: DataFrame) -> DataFrame:
-    """Cost per connection and day of its priced readings at its node's spot price."""
-    at_node = prices.where(F.col("price_mwh").isNotNull()).withColumnRenamed("trading_date", "read_date")
-    return (
-        readings.where(F.col("kwh").isNotNull())
-        .join(registry.select("icp", "node"), "icp")
-        .join(at_node.select("node", "read_date", "period", "price_mwh"), ["node", "read_date", "period"])
-        .groupBy("icp", "read_date")
-        .agg(F.sum(F.col("kwh") * F.col("price_mwh") / 1000).alias("daily_cost"))
-    )
+def daily_spot_costs(readings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Cost per connection and day of its priced readings at its node's spot price.
+
+    ``readings`` have their node; grouping by it too keeps them where they lie.
+    """
+    priced = with_spot_price(readings.where(F.col("kwh").isNotNull()), prices).where(F.col("price_mwh").isNotNull())
+    cost = F.sum(F.col("kwh") * F.col("price_mwh") / 1000).alias("daily_cost")
+    return priced.groupBy("node", "icp", "read_date").agg(cost).drop("node")
 
 
 def hedge_cover(costs: DataFrame, hub: DataFrame) -> DataFrame:
@@ -64,4 +62,4 @@ def spot_hedge_cover(spark: SparkSession, data_dir: str, hedge_node: str = CfdPa
     prices = resolved_prices(t)
     at_hub = prices.where((F.col("node") == hedge_node) & F.col("price_mwh").isNotNull())
     hub = at_hub.groupBy(F.col("trading_date").alias("read_date")).agg(F.avg("price_mwh").alias("hub"))
-    return hedge_cover(daily_spot_costs(resolve_readings(t.interval_reads).rows, t.icp_registry, prices), hub)
+    return hedge_cover(daily_spot_costs(readings_at_nodes(t.interval_reads, t.icp_registry), prices), hub)

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridspan.plans import ingest
+from gridspan.sources.raw import RawTables
 
 T0 = dt.datetime(2022, 1, 10, 8, 0)
 READ_SCHEMA = (
@@ -73,6 +75,14 @@ def test_empty_input_gives_empty_output(spark):
     assert ingest.resolve_readings(_reads(spark, [])).rows.count() == 0
 
 
+def test_both_ways_to_resolve_agree(spark, small_dir):
+    parsed = ingest.parse_interval_reads(RawTables(spark, small_dir).interval_reads).rows
+    by_day = {(r.icp, r.read_date, r.period): r.kwh for r in ingest.resolve_by_day(parsed).collect()}
+    single = {(r.icp, r.read_date, r.period): r.kwh for r in ingest.sum_over_meters(ingest.reading_winners(parsed)).collect()}
+    assert by_day.keys() == single.keys() and len(by_day)
+    assert all(v == pytest.approx(single[k]) if v is not None else single[k] is None for k, v in by_day.items())
+
+
 def test_price_resolution(spark):
     d = dt.date(2022, 5, 5)
     rows = [

@@ -34,6 +34,33 @@ def test_reading_resolution_combines_then_clusters(spark, small_dir):
     assert "hashpartitioning(icp#" in plan and "SortAggregate" not in plan
 
 
+def test_resolving_aggregates_hold_days_not_halfhours(spark, small_dir):
+    """No aggregate keeps a row with all ids for each half-hour, so large tasks need not spill."""
+    plan = _plan(ingest.resolve_readings(RawTables(spark, small_dir).interval_reads).rows)
+    keys = re.findall(r"^Keys \[\d+\]: (.*)", plan, flags=re.MULTILINE)
+    assert any("meter_serial#" in k for k in keys) and not any(re.search(r"\bperiod#", k) for k in keys)
+
+
+def test_spot_prices_meet_readings_by_day(spark):
+    day, threshold = dt.date(2022, 3, 2), "spark.sql.autoBroadcastJoinThreshold"
+    readings = spark.createDataFrame(
+        [("a", day, 1, 5.0, "n"), ("a", day, 2, 1.0, "n"), ("b", day, 1, 2.0, None)],
+        "icp string, read_date date, period int, kwh double, node string",
+    )
+    prices = spark.createDataFrame([("n", day, 1, 100.0), ("m", day, 2, 9.0)],
+                                   "node string, trading_date date, period int, price_mwh double")
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        priced = ingest.with_spot_price(readings, prices)
+        plan = _plan(priced)
+        rows = {(r["icp"], r["period"]): r["price_mwh"] for r in priced.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert not re.search(r"hashpartitioning\([^)]*period#", plan)
+    assert rows == {("a", 1): 100.0, ("a", 2): None, ("b", 1): None}
+
+
 def test_solar_intervals_shuffle_days_not_halfhours(spark):
     """Readings meet their location's generation by date, and one node's prices come to them."""
     day, threshold = dt.date(2022, 3, 2), "spark.sql.autoBroadcastJoinThreshold"
