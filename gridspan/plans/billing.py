@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspan.functions import is_weekend, nan_to_null
-from gridspan.plans.ingest import resolve_readings, resolved_prices, tariff_rates
+from gridspan.plans.ingest import readings_at_nodes, resolve_readings, resolved_prices, tariff_rates, with_spot_price
 from gridspan.sources.raw import RawTables
 
 
@@ -114,19 +114,17 @@ def plan_margins(readings: DataFrame, registry: DataFrame, rates: DataFrame, pri
 
     A reading counts if its energy, rate and spot price are known; the energy of the
     others is ``unpriced_kwh``.  Sums go by connection first, so connections are
-    counted without a second pass over the readings.
+    counted without a second pass over the readings.  ``readings`` may have their node
+    already.
     """
+    plans = registry.where(F.col("plan_id").isNotNull()).select("icp", "plan_id", "node")
+    located = readings.join(plans.drop("node") if "node" in readings.columns else plans, "icp")
     kwh, rate, price = F.col("kwh"), F.col("rate_kwh"), F.col("price_mwh")
     priced = kwh.isNotNull() & rate.isNotNull() & price.isNotNull()
     joined = (
-        readings.join(registry.where(F.col("plan_id").isNotNull()).select("icp", "plan_id", "node"), "icp")
+        with_spot_price(located, prices)
         .withColumn("is_weekend", is_weekend("read_date"))
         .join(F.broadcast(rates), ["plan_id", "is_weekend", "period"], "left")
-        .join(
-            prices.select("node", F.col("trading_date").alias("read_date"), "period", "price_mwh"),
-            ["node", "read_date", "period"],
-            "left",
-        )
     )
     by_connection = joined.groupBy("plan_id", F.trunc("read_date", "month").alias("month"), "icp").agg(
         F.count(F.when(priced, 1)).alias("priced"),
@@ -158,4 +156,4 @@ def retail_plan_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy margin of each retail plan at actual load and spot prices."""
     t = RawTables(spark, data_dir)
     rates = scaled_rates(t.tariff_sheet, t.plan_charges)
-    return plan_margins(resolve_readings(t.interval_reads).rows, t.icp_registry, rates, resolved_prices(t))
+    return plan_margins(readings_at_nodes(t.interval_reads, t.icp_registry), t.icp_registry, rates, resolved_prices(t))
