@@ -22,10 +22,12 @@ from gridspan.plans.ingest import (
     daily_weather,
     latest_edits,
     long_carbon,
+    readings_at_nodes,
     resolve_prices,
     resolve_readings,
     tariff_plans,
     tariff_rates,
+    with_spot_price,
 )
 from gridspan.session import write_table
 from gridspan.sources.raw import RawTables
@@ -545,11 +547,8 @@ def actual_bill_on_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_exposure_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cost per connection had its load been bought at its node's spot price."""
     t = RawTables(spark, data_dir)
-    nodes = t.icp_registry.where(F.col("node").isNotNull()).select("icp", "node")
-    prices = resolve_prices(t.node_prices).select(
-        "node", F.col("trading_date").alias("read_date"), "period", "price_mwh"
-    )
-    joined = _readings(t).join(nodes, "icp").join(prices, ["node", "read_date", "period"], "left")
+    readings = readings_at_nodes(t.interval_reads, t.icp_registry.where(F.col("node").isNotNull()))
+    joined = with_spot_price(readings, resolve_prices(t.node_prices))
     priced = F.col("price_mwh").isNotNull()
     agg = joined.groupBy("icp", F.year("read_date").cast("int").alias("year"), "node").agg(
         F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh_total"),
