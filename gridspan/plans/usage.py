@@ -430,21 +430,20 @@ def usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy beside the temperatures at the connection's station."""
     t = RawTables(spark, data_dir)
     usage = daily_usage_of(_readings(t)).select("icp", "read_date", "daily_kwh")
-    window = usage.groupBy("icp").agg(F.max("read_date").alias("_last"))
-    station = t.icp_registry.select("icp", "station")
-    days = window.join(station, "icp", "left").select(
-        "icp",
-        "station",
-        F.explode(F.sequence(F.date_sub("_last", 364), F.col("_last"))).alias("obs_date"),
-    )
-    weather = daily_weather(t.weather_lines).rows
-    weather_flag = weather.withColumn("_w", F.lit(True))
-    usage_flag = usage.withColumnRenamed("read_date", "obs_date").withColumn("_u", F.lit(True))
-    out = (
-        days.join(usage_flag, ["icp", "obs_date"], "left")
-        .join(weather_flag, ["station", "obs_date"], "left")
-        .where(F.col("_u").isNotNull() | F.col("_w").isNotNull())
+    # A connection's year stays on one row, so the readings are resolved once.
+    years = usage.groupBy("icp").agg(
+        F.max("read_date").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("read_date", "daily_kwh"))).alias("_usage"),
     )
+    station = t.icp_registry.select("icp", "station")
+    days = (
+        years.join(station, "icp", "left")
+        .select("icp", "station", "_usage", F.explode(F.sequence(F.date_sub("_last", 364), F.col("_last"))).alias("obs_date"))
+        .select("icp", "station", "obs_date", F.col("_usage")[F.col("obs_date")].alias("daily_kwh"))
+    )
+    # Daily energy is never null, so a null is a day without readings.
+    weather = daily_weather(t.weather_lines).rows.withColumn("_w", F.lit(True))
+    out = days.join(weather, ["station", "obs_date"], "left").where(F.col("daily_kwh").isNotNull() | F.col("_w").isNotNull())
     return out.select("icp", "obs_date", "daily_kwh", "tmin_c", "tavg_c", "tmax_c")
 
 

@@ -41,6 +41,11 @@ def test_resolving_aggregates_hold_days_not_halfhours(spark, small_dir):
     assert any("meter_serial#" in k for k in keys) and not any(re.search(r"\bperiod#", k) for k in keys)
 
 
+def test_usage_with_weather_scans_the_reads_once(spark, small_dir):
+    plan = _plan(usage.usage_with_weather(spark, small_dir))
+    assert len(re.findall(r"^Location: .*interval_reads", plan, flags=re.MULTILINE)) == 1
+
+
 def test_spot_prices_meet_readings_by_day(spark):
     day, threshold = dt.date(2022, 3, 2), "spark.sql.autoBroadcastJoinThreshold"
     readings = spark.createDataFrame(
