@@ -106,7 +106,9 @@ def tariff_bill_with_fixed_charges(spark: SparkSession, data_dir: str) -> DataFr
     t = RawTables(spark, data_dir)
     plans = t.icp_registry.where(F.col("plan_id").isNotNull()).select("icp", "plan_id")
     rates = scaled_rates(t.tariff_sheet, t.plan_charges)
-    return yearly_bills(resolve_readings(t.interval_reads).rows, plans, rates, t.plan_charges)
+    # Clustered by connection, the readings need not move again to be summed by month.
+    readings = resolve_readings(t.interval_reads, together=("icp",)).rows
+    return yearly_bills(readings, plans, rates, t.plan_charges)
 
 
 def plan_margins(readings: DataFrame, registry: DataFrame, rates: DataFrame, prices: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import io
 import re
 
-from gridspan.plans import battery, cfd, completion, grid, ingest, quality, solar, usage
+from gridspan.plans import battery, billing, cfd, completion, grid, ingest, quality, solar, usage
 from gridspan.sources.raw import RawTables
 
 
@@ -41,6 +41,11 @@ def test_resolving_aggregates_hold_days_not_halfhours(spark, small_dir):
     assert any("meter_serial#" in k for k in keys) and not any(re.search(r"\bperiod#", k) for k in keys)
 
 
+def test_monthly_bills_shuffle_readings_once(spark, small_dir):
+    plan = _plan(billing.tariff_bill_with_fixed_charges(spark, small_dir))
+    assert len(re.findall(r"hashpartitioning\(icp#", plan)) == 1
+
+
 def test_usage_with_weather_scans_the_reads_once(spark, small_dir):
     plan = _plan(usage.usage_with_weather(spark, small_dir))
     assert len(re.findall(r"^Location: .*interval_reads", plan, flags=re.MULTILINE)) == 1
